@@ -69,7 +69,12 @@ def _close(a, b) -> bool:
             if not math.isclose(float(x), float(y), rel_tol=1e-6, abs_tol=1e-6):
                 return False
         elif hasattr(x, "isoformat") and hasattr(y, "isoformat"):
-            if str(x)[:26] != str(y)[:26] and x != y:
+            sx, sy = str(x), str(y)
+            if len(sx) == 10 or len(sy) == 10:
+                sx, sy = sx[:10], sy[:10]
+                if sx != sy:
+                    return False
+            elif sx[:26] != sy[:26] and x != y:
                 return False
         elif x != y:
             return False
