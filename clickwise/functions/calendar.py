@@ -41,3 +41,10 @@ def calendar_parts(ts: str | Column) -> dict[str, Column]:
         "dt_dayofweek": F.dayofweek(t),
         "dt_weekofyear": F.weekofyear(t),
     }
+
+
+def hour_start(ts: str | Column) -> Column:
+    """``ts`` truncated to the hour as a wall-clock ``TIMESTAMP_NTZ``, independent of the
+    session time zone."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwise.functions.calendar import hour_start
 from clickwise.operators.dedupe import duplicate_report, keep_first
 from clickwise.operators.ranking import top_k, top_values
 from clickwise.session import run_output_dir
@@ -37,7 +38,7 @@ def daily_label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_click_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks, distinct addresses and conversions per clock hour."""
     c = read_table(spark, base_dir, "ad_clicks").where(F.col("click_time").isNotNull())
-    return c.groupBy(F.date_trunc("hour", "click_time").alias("hour_start")).agg(
+    return c.groupBy(hour_start("click_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("ip").alias("ips"),
         _converted().alias("conversions"))
 
@@ -100,10 +101,10 @@ def top_ips_by_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     per_ip = c.groupBy("ip").agg(
         F.count(F.lit(1)).alias("clicks"), _converted().alias("conversions"),
         F.count("is_attributed").alias("_labelled"))
-    total = c.agg(F.count(F.lit(1)).alias("_total"))
+    total = c.agg(F.count(F.lit(1))).scalar()
     top = top_k(per_ip, [F.desc("clicks"), F.asc("ip")], 20)
-    return top.crossJoin(total).select(
-        "rank", "ip", "clicks", (F.col("clicks") / F.col("_total")).alias("share"), "conversions",
+    return top.select(
+        "rank", "ip", "clicks", (F.col("clicks") / total).alias("share"), "conversions",
         F.when(F.col("_labelled") > 0, F.col("conversions") / F.col("_labelled")).alias("rate"))
 
 
