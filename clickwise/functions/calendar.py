@@ -48,3 +48,11 @@ def hour_start(ts: str | Column) -> Column:
     session time zone."""
     t = _col(ts)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def utc_instant(ts: str | Column) -> Column:
+    """A wall-clock ``TIMESTAMP_NTZ`` read as a UTC instant (``TIMESTAMP``), for event-time
+    watermarks, which need zone-aware time. Exact whatever the session time zone."""
+    t = _col(ts)
+    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                            F.date_part(F.lit("SECOND"), t), F.lit("UTC"))

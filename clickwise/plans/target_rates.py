@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators.target_encoding import (
-    CATEGORY_RATE_SPECS, target_rate_features as attach_own_rates, target_rate_table,
+    CATEGORY_RATE_SPECS, attach_target_rates, fit_target_rates, load_rate_tables, save_rate_tables,
+    target_rate_features as attach_own_rates, target_rate_table,
 )
+from clickwise.session import run_output_dir
 from clickwise.sources.tables import read_table
 
 
@@ -79,6 +81,19 @@ def target_rate_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("click_id", *[s.output for s in CATEGORY_RATE_SPECS])
 
 
+def requests_target_rate_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode unlabelled request clicks with category scores fitted on the labelled log.
+
+    The fitted score tables are persisted and read back, so scoring never recomputes the
+    fit; an app (device, os, channel) absent from the log scores 0.
+    """
+    fitted = fit_target_rates(read_table(spark, base_dir, "ad_clicks"), CATEGORY_RATE_SPECS)
+    saved = save_rate_tables(fitted, f"{run_output_dir(spark, 'requests_target_rate_features')}/target_scores")
+    requests = read_table(spark, base_dir, "score_requests").select("click_id", "app", "device", "os", "channel")
+    encoded = attach_target_rates(requests, load_rate_tables(spark, saved), unseen=0.0)
+    return encoded.select("click_id", *[s.output for s in CATEGORY_RATE_SPECS])
+
+
 def _score_sql(n: str, s: str) -> str:
     return (f"CASE WHEN {n} > 0 THEN ({s}::DOUBLE / {n}) * "
             f"least(1.0, ln({n}) / ln(100000)) END")
@@ -125,3 +140,22 @@ LEFT JOIN {_row_rate_sql('device')} d ON c.device = d.device
 LEFT JOIN {_row_rate_sql('os')} o ON c.os = o.os
 LEFT JOIN {_row_rate_sql('channel')} ch ON c.channel = ch.channel
 """
+
+
+def _request_rate_sql(key: str) -> str:
+    return (f"(SELECT {key}, {_score_sql('count(is_attributed)', 'sum(is_attributed)')} AS score, true AS seen "
+            f"FROM ad_clicks WHERE {key} IS NOT NULL GROUP BY {key})")
+
+
+REQUESTS_TARGET_RATE_FEATURES_SQL = f"""
+SELECT r.click_id,
+       CASE WHEN r.app IS NULL THEN NULL WHEN a.seen IS NULL THEN 0.0 ELSE a.score END AS cond_app,
+       CASE WHEN r.device IS NULL THEN NULL WHEN d.seen IS NULL THEN 0.0 ELSE d.score END AS cond_device,
+       CASE WHEN r.os IS NULL THEN NULL WHEN o.seen IS NULL THEN 0.0 ELSE o.score END AS cond_os,
+       CASE WHEN r.channel IS NULL THEN NULL WHEN ch.seen IS NULL THEN 0.0 ELSE ch.score END AS cond_channel
+FROM score_requests r
+LEFT JOIN {_request_rate_sql('app')} a ON r.app = a.app
+LEFT JOIN {_request_rate_sql('device')} d ON r.device = d.device
+LEFT JOIN {_request_rate_sql('os')} o ON r.os = o.os
+LEFT JOIN {_request_rate_sql('channel')} ch ON r.channel = ch.channel
+"""

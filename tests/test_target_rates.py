@@ -15,6 +15,7 @@ CASES = [
     (tr.app_channel_target_rate, tr.APP_CHANNEL_TARGET_RATE_SQL),
     (tr.ip_app_target_rate, tr.IP_APP_TARGET_RATE_SQL),
     (tr.target_rate_features, tr.TARGET_RATE_FEATURES_SQL),
+    (tr.requests_target_rate_features, tr.REQUESTS_TARGET_RATE_FEATURES_SQL),
 ]
 
 
