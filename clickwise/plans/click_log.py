@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.calendar import hour_start
 from clickwise.operators.dedupe import duplicate_report, keep_first
+from clickwise.operators.profiling import exact_quantiles
 from clickwise.operators.ranking import top_k, top_values
 from clickwise.session import run_output_dir
 from clickwise.sources.tables import CLICK_COLUMNS, read_table
@@ -135,11 +136,75 @@ def dedupe_click_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def attribution_lag_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long installs take after the click, per app.
+
+    Over attributed clicks (label 1): ``attributed`` rows, ``missing_time`` those lacking a
+    click or attribution time, and over the rest the lag in seconds: mean, interpolated
+    median and 90th percentile, maximum, and ``within_minute`` installs at most 60 s after
+    the click. Quantiles are exact and computed without gathering an app in one task.
+    """
+    c = read_table(spark, base_dir, "ad_clicks").where(
+        F.col("app").isNotNull() & (F.col("is_attributed") == 1))
+    lag = F.timestamp_diff("MICROSECOND", F.col("click_time"), F.col("attributed_time")) / F.lit(1e6)
+    c = c.withColumn("lag", lag)
+    moments = c.groupBy("app").agg(
+        F.count(F.lit(1)).alias("attributed"),
+        F.count(F.when(F.col("lag").isNull(), 1)).alias("missing_time"),
+        F.avg("lag").alias("mean_lag"), F.max("lag").alias("max_lag"),
+        F.count(F.when(F.col("lag") <= 60, 1)).alias("within_minute"))
+    q = exact_quantiles(c.select("app", F.col("lag").alias("value")), (0.5, 0.9), name_col="app")
+    wide = q.groupBy("app").agg(F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median_lag"),
+                                F.max(F.when(F.col("p") == 0.9, F.col("q"))).alias("p90_lag"))
+    return moments.join(wide, "app", "left").select(
+        "app", "attributed", "missing_time", "mean_lag", "median_lag", "p90_lag", "max_lag", "within_minute")
+
+
+ATTRIBUTION_LAG_BY_APP_SQL = """
+WITH c AS (SELECT app, (epoch_us(attributed_time) - epoch_us(click_time)) / 1e6 AS lag
+           FROM ad_clicks WHERE app IS NOT NULL AND is_attributed = 1)
+SELECT app, count(*) AS attributed, count(*) FILTER (WHERE lag IS NULL) AS missing_time,
+       avg(lag) AS mean_lag, quantile_cont(lag, 0.5) AS median_lag, quantile_cont(lag, 0.9) AS p90_lag,
+       max(lag) AS max_lag, count(*) FILTER (WHERE lag <= 60) AS within_minute
+FROM c GROUP BY app"""
+
 LABEL_DISTRIBUTION_SQL = "SELECT is_attributed, count(*) AS rows FROM ad_clicks GROUP BY is_attributed"
 
 POSITIVE_CLICKS_SQL = "SELECT * FROM ad_clicks WHERE is_attributed = 1"
 
-DAILY_LABEL_DISTRIBUTION_SQL = """
+DAILY_def attribution_lag_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long installs take after the click, per app.
+
+    Over attributed clicks (label 1): ``attributed`` rows, ``missing_time`` those lacking a
+    click or attribution time, and over the rest the lag in seconds: mean, interpolated
+    median and 90th percentile, maximum, and ``within_minute`` installs at most 60 s after
+    the click. Quantiles are exact and computed without gathering an app in one task.
+    """
+    c = read_table(spark, base_dir, "ad_clicks").where(
+        F.col("app").isNotNull() & (F.col("is_attributed") == 1))
+    lag = F.timestamp_diff("MICROSECOND", F.col("click_time"), F.col("attributed_time")) / F.lit(1e6)
+    c = c.withColumn("lag", lag)
+    moments = c.groupBy("app").agg(
+        F.count(F.lit(1)).alias("attributed"),
+        F.count(F.when(F.col("lag").isNull(), 1)).alias("missing_time"),
+        F.avg("lag").alias("mean_lag"), F.max("lag").alias("max_lag"),
+        F.count(F.when(F.col("lag") <= 60, 1)).alias("within_minute"))
+    q = exact_quantiles(c.select("app", F.col("lag").alias("value")), (0.5, 0.9), name_col="app")
+    wide = q.groupBy("app").agg(F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median_lag"),
+                                F.max(F.when(F.col("p") == 0.9, F.col("q"))).alias("p90_lag"))
+    return moments.join(wide, "app", "left").select(
+        "app", "attributed", "missing_time", "mean_lag", "median_lag", "p90_lag", "max_lag", "within_minute")
+
+
+ATTRIBUTION_LAG_BY_APP_SQL = """
+WITH c AS (SELECT app, (epoch_us(attributed_time) - epoch_us(click_time)) / 1e6 AS lag
+           FROM ad_clicks WHERE app IS NOT NULL AND is_attributed = 1)
+SELECT app, count(*) AS attributed, count(*) FILTER (WHERE lag IS NULL) AS missing_time,
+       avg(lag) AS mean_lag, quantile_cont(lag, 0.5) AS median_lag, quantile_cont(lag, 0.9) AS p90_lag,
+       max(lag) AS max_lag, count(*) FILTER (WHERE lag <= 60) AS within_minute
+FROM c GROUP BY app"""
+
+LABEL_DISTRIBUTION_SQL = """
 SELECT click_time::DATE AS day, count(*) AS clicks, count(is_attributed) AS labelled,
        count(*) FILTER (WHERE is_attributed = 1) AS conversions,
        CASE WHEN count(is_attributed) > 0

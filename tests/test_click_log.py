@@ -18,6 +18,7 @@ CASES = [
     (cl.first_clicks, cl.FIRST_CLICKS_SQL, True),
     (cl.duplicate_click_report, cl.DUPLICATE_CLICK_REPORT_SQL, False),
     (cl.dedupe_click_log, cl.DEDUPE_CLICK_LOG_SQL, False),
+    (cl.attribution_lag_by_app, cl.ATTRIBUTION_LAG_BY_APP_SQL, False),
 ]
 
 
