@@ -6,9 +6,10 @@ one grouped aggregation over all columns at once.
 
 Exact quartiles never gather a column in one task. Values are cut into equal-width range
 buckets per column; bucket counts (a few thousand rows per column) give each bucket's
-starting rank; only the buckets that hold a wanted rank are then grouped by value and
-ranked. Quartile ``p`` is the value at position ``p * (count - 1)`` of the ascending values,
-interpolated linearly between neighbours.
+starting rank; the buckets holding a wanted rank are cut again into sub-buckets the same
+way, and only the wanted sub-buckets are grouped by value and ranked. Quartile ``p`` is
+the value at position ``p * (count - 1)`` of the ascending values, interpolated linearly
+between neighbours.
 """
 
 from __future__ import annotations
@@ -31,45 +32,62 @@ def numeric_long(df: DataFrame, cols: Sequence[str], name_col: str = "column_nam
 def exact_quantiles(long_df: DataFrame, probs: Sequence[float] = QUARTILES,
                     name_col: str = "column_name", value_col: str = "value",
                     buckets: int = 4096) -> DataFrame:
-    """Interpolated quantiles per group: ``(name_col, p, q)``, one row per group and ``p``."""
+    """Interpolated quantiles per group: ``(name_col, p, q)``, one row per group and ``p``.
+
+    Two levels of equal-width range buckets narrow each wanted rank down to one sub-bucket
+    (``buckets`` squared per group), and only the values of those sub-buckets are ranked.
+    """
+    g = name_col
     vals = long_df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(
-        name_col, F.col(value_col).alias("v"))
-    stats = vals.groupBy(name_col).agg(
+        g, F.col(value_col).alias("v"))
+    stats = vals.groupBy(g).agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-    span = F.col("hi") - F.col("lo")
-    bucket = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / span * buckets), F.lit(buckets - 1))
-    ).cast("int")
-    bucketed = vals.join(stats, name_col).select(name_col, "v", bucket.alias("b"))
-
-    counts = bucketed.groupBy(name_col, "b").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(name_col).orderBy("b")
-    counts = counts.withColumn("start", F.sum("cnt").over(w) - F.col("cnt"))
+    width = (F.col("hi") - F.col("lo")) / buckets
+    b1 = F.when(width == 0, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1))).cast("int")
+    with_b1 = vals.join(stats.select(g, "lo", "hi"), g).select(g, "v", "lo", "hi", b1.alias("b1"))
 
     targets = stats.select(
-        name_col, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"), "n"
+        g, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"), "n"
     ).withColumn("pos", F.col("p") * (F.col("n") - 1)).select(
-        name_col, "p", "pos",
-        F.explode(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("r"))
-    targets = targets.dropDuplicates([name_col, "p", "r"])
-    located = targets.join(counts, name_col).where(
-        (F.col("r") >= F.col("start")) & (F.col("r") < F.col("start") + F.col("cnt"))
-    ).select(name_col, "p", "pos", "r", "b", "start")
-
-    wanted = located.select(name_col, "b").distinct()
-    in_wanted = bucketed.join(wanted, [name_col, "b"], "left_semi")
-    per_value = in_wanted.groupBy(name_col, "b", "v").agg(F.count(F.lit(1)).alias("k"))
-    wv = Window.partitionBy(name_col, "b").orderBy("v")
-    per_value = per_value.withColumn("local", F.sum("k").over(wv) - F.col("k"))
-
-    hit = located.join(per_value, [name_col, "b"]).where(
-        (F.col("r") >= F.col("start") + F.col("local"))
-        & (F.col("r") < F.col("start") + F.col("local") + F.col("k"))
-    ).select(name_col, "p", "pos", "r", "v")
-    return hit.groupBy(name_col, "p").agg(
+        g, "p", "pos",
+        F.explode(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("r")
+    ).dropDuplicates([g, "p", "r"])
+
+    # Level 1: rank offset of every top-level bucket.
+    c1 = with_b1.groupBy(g, "b1").agg(F.count(F.lit(1)).alias("cnt"))
+    c1 = c1.withColumn("start1", F.sum("cnt").over(Window.partitionBy(g).orderBy("b1")) - F.col("cnt"))
+    hit1 = targets.join(c1, g).where(
+        (F.col("r") >= F.col("start1")) & (F.col("r") < F.col("start1") + F.col("cnt"))
+    ).select(g, "p", "pos", "r", "b1", "start1")
+
+    # Level 2: sub-buckets inside the wanted top-level buckets only.
+    wanted1 = hit1.select(g, "b1", "start1").distinct()
+    sub_lo = F.col("lo") + F.col("b1") * width
+    b2 = F.when(width == 0, F.lit(0)).otherwise(
+        F.greatest(F.lit(0), F.least(F.floor((F.col("v") - sub_lo) / (width / buckets)), F.lit(buckets - 1)))
+    ).cast("int")
+    inner = with_b1.join(wanted1.select(g, "b1"), [g, "b1"], "left_semi").select(g, "v", "b1", b2.alias("b2"))
+    c2 = inner.groupBy(g, "b1", "b2").agg(F.count(F.lit(1)).alias("cnt")).join(wanted1, [g, "b1"])
+    c2 = c2.withColumn("start2", F.col("start1") - F.col("cnt")
+                       + F.sum("cnt").over(Window.partitionBy(g, "b1").orderBy("b2")))
+    hit2 = hit1.join(c2.select(g, "b1", "b2", "start2", "cnt"), [g, "b1"]).where(
+        (F.col("r") >= F.col("start2")) & (F.col("r") < F.col("start2") + F.col("cnt"))
+    ).select(g, "p", "pos", "r", "b1", "b2", "start2")
+
+    # Rank the distinct values of the wanted sub-buckets.
+    wanted2 = hit2.select(g, "b1", "b2").distinct()
+    per_value = inner.join(wanted2, [g, "b1", "b2"], "left_semi").groupBy(g, "b1", "b2", "v").agg(
+        F.count(F.lit(1)).alias("k"))
+    per_value = per_value.withColumn(
+        "local", F.sum("k").over(Window.partitionBy(g, "b1", "b2").orderBy("v")) - F.col("k"))
+    hit = hit2.join(per_value, [g, "b1", "b2"]).where(
+        (F.col("r") >= F.col("start2") + F.col("local"))
+        & (F.col("r") < F.col("start2") + F.col("local") + F.col("k"))
+    ).select(g, "p", "pos", "r", "v")
+    return hit.groupBy(g, "p").agg(
         F.min("pos").alias("pos"), F.min_by("v", "r").alias("v0"), F.max_by("v", "r").alias("v1"),
-    ).select(name_col, "p", (F.col("v0") + (F.col("pos") - F.floor("pos")) * (F.col("v1") - F.col("v0")))
-             .alias("q"))
+    ).select(g, "p", (F.col("v0") + (F.col("pos") - F.floor("pos")) * (F.col("v1") - F.col("v0"))).alias("q"))
 
 
 def _quartile_columns(quantiles: DataFrame, name_col: str = "column_name") -> DataFrame:
