@@ -1,2 +1,3 @@
 """Jobs over the click tables: each takes a session and a folder of tables and returns a
-DataFrame. Reference SQL beside a job states the same result for an independent engine."""
+DataFrame. SQL constants beside a job state the same result for DuckDB; the tests compare
+the two."""

@@ -72,9 +72,15 @@ def run_output_dir(spark: SparkSession, job: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` so later stages and retries do not recompute its whole plan.
 
-    With a shared checkpoint folder this is a reliable checkpoint that survives lost
-    executors; without one the rows are persisted in memory and on local disk.
+    With a shared checkpoint folder the rows are written once as a Parquet table there and
+    read back: the plan runs a single time, the copy survives lost executors, and later
+    scans prune columns and push filters. Without one the rows are persisted in memory and
+    on local disk.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root:
+        path = f"{root.rstrip('/')}/clickwise/materialized/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,7 +1,7 @@
 """Declared schemas and readers for the click tables.
 
 Reading with a declared schema skips inference and fails fast when a file drifts from the
-contract. Readers return lazy DataFrames: Catalyst prunes columns and pushes filters into
+declared layout. Readers return lazy DataFrames: Catalyst prunes columns and pushes filters into
 the Parquet scan.
 """
 

@@ -9,6 +9,7 @@ only.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ class BatchTableWriter:
     def _committed(self, spark: SparkSession, batch_id: int) -> bool:
         try:
             log = spark.read.parquet(self.commits)
-        except Exception:
-            return False
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err.getCondition() or err):
+                return False
+            raise
         return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def write(self, df: DataFrame, batch_id: int) -> None:
