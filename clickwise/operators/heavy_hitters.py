@@ -34,10 +34,14 @@ def _summaries(col: str, capacity: int):
             rows += len(pdf)
             summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
             summary = _reduce(summary, capacity)
-        out = pd.DataFrame({"key": summary.index.astype("int64"), "cnt": summary.to_numpy(dtype="int64")})
-        out["part_rows"] = 0
-        total = pd.DataFrame({"key": [None], "cnt": [0], "part_rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True).astype({"cnt": "int64", "part_rows": "int64"})
+        yield pd.DataFrame({
+            "key": pd.array(summary.index.to_numpy(dtype="int64"), dtype="Int64"),
+            "cnt": summary.to_numpy(dtype="int64"),
+            "part_rows": np.zeros(len(summary), dtype="int64"),
+        })
+        # one row per task carries the task's row count under a NULL key
+        yield pd.DataFrame({"key": pd.array([None], dtype="Int64"), "cnt": np.zeros(1, dtype="int64"),
+                            "part_rows": np.array([rows], dtype="int64")})
     return fold
 
 
