@@ -17,23 +17,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
 def _summaries(col: str, capacity: int):
+    """The per-task fold. It references nothing from this package, so Spark ships it to the
+    Python workers by value and they need only numpy and pandas."""
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         rows = 0
         for pdf in batches:
-            values = pdf[col].dropna()
             rows += len(pdf)
-            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            summary = _reduce(summary, capacity)
+            summary = summary.add(pdf[col].dropna().value_counts(), fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                counts = summary.to_numpy()
+                cut = np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
+                summary = summary - cut
+                summary = summary[summary > 0]
         yield pd.DataFrame({
             "key": pd.array(summary.index.to_numpy(dtype="int64"), dtype="Int64"),
             "cnt": summary.to_numpy(dtype="int64"),
@@ -42,6 +40,7 @@ def _summaries(col: str, capacity: int):
         # one row per task carries the task's row count under a NULL key
         yield pd.DataFrame({"key": pd.array([None], dtype="Int64"), "cnt": np.zeros(1, dtype="int64"),
                             "part_rows": np.array([rows], dtype="int64")})
+
     return fold
 
 

@@ -3,9 +3,10 @@ ROC AUC, ROC points, threshold sweeps and calibration bands, all grouped (for ex
 model run) and all computed on the executors.
 
 Ranking metrics first collapse rows to one row per (group, score) with positive and negative
-counts. Running totals over scores are then computed without a single-task window: scores
-are cut into equal-width range buckets per group, bucket totals (a small table) give each
-bucket's offset, and only the rows of one bucket are ordered together.
+counts, materialised once because both the range and the running totals read them. Running
+totals over scores are then computed without a single-task window: scores are cut into
+equal-width range buckets per group, bucket totals (a small table) give each bucket's
+offset, and only the rows of one bucket are ordered together.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.session import cut_lineage
+
 
 def counted_scores(df: DataFrame, group_cols: Sequence[str] = ("run_id",), id_col: str = "click_id",
                    score: str = "score") -> DataFrame:
@@ -75,6 +78,7 @@ def score_counts(df: DataFrame, group_cols: Sequence[str], score: str, label: st
 def cumulative_from_top(counts: DataFrame, group_cols: Sequence[str], buckets: int = 1024) -> DataFrame:
     """Add ``pos_ge``/``neg_ge`` (counts at or above each score) and group totals P, N."""
     g = list(group_cols)
+    counts = cut_lineage(counts)
     rng = counts.groupBy(*g).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"),
                                  F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     span = F.col("_hi") - F.col("_lo")

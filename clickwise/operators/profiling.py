@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.session import cut_lineage
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -40,8 +42,10 @@ def exact_quantiles(long_df: DataFrame, probs: Sequence[float] = QUARTILES,
     g = name_col
     vals = long_df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(
         g, F.col(value_col).alias("v"))
-    stats = vals.groupBy(g).agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    # The small tables below (one row per column, per wanted rank, per wanted bucket) are
+    # materialised once; otherwise every reuse would re-derive them from the full table.
+    stats = cut_lineage(vals.groupBy(g).agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")))
     width = (F.col("hi") - F.col("lo")) / buckets
     b1 = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1))).cast("int")
@@ -57,9 +61,9 @@ def exact_quantiles(long_df: DataFrame, probs: Sequence[float] = QUARTILES,
     # Level 1: rank offset of every top-level bucket.
     c1 = with_b1.groupBy(g, "b1").agg(F.count(F.lit(1)).alias("cnt"))
     c1 = c1.withColumn("start1", F.sum("cnt").over(Window.partitionBy(g).orderBy("b1")) - F.col("cnt"))
-    hit1 = targets.join(c1, g).where(
+    hit1 = cut_lineage(targets.join(c1, g).where(
         (F.col("r") >= F.col("start1")) & (F.col("r") < F.col("start1") + F.col("cnt"))
-    ).select(g, "p", "pos", "r", "b1", "start1")
+    ).select(g, "p", "pos", "r", "b1", "start1"))
 
     # Level 2: sub-buckets inside the wanted top-level buckets only.
     wanted1 = hit1.select(g, "b1", "start1").distinct()
@@ -71,9 +75,9 @@ def exact_quantiles(long_df: DataFrame, probs: Sequence[float] = QUARTILES,
     c2 = inner.groupBy(g, "b1", "b2").agg(F.count(F.lit(1)).alias("cnt")).join(wanted1, [g, "b1"])
     c2 = c2.withColumn("start2", F.col("start1") - F.col("cnt")
                        + F.sum("cnt").over(Window.partitionBy(g, "b1").orderBy("b2")))
-    hit2 = hit1.join(c2.select(g, "b1", "b2", "start2", "cnt"), [g, "b1"]).where(
+    hit2 = cut_lineage(hit1.join(c2.select(g, "b1", "b2", "start2", "cnt"), [g, "b1"]).where(
         (F.col("r") >= F.col("start2")) & (F.col("r") < F.col("start2") + F.col("cnt"))
-    ).select(g, "p", "pos", "r", "b1", "b2", "start2")
+    ).select(g, "p", "pos", "r", "b1", "b2", "start2"))
 
     # Rank the distinct values of the wanted sub-buckets.
     wanted2 = hit2.select(g, "b1", "b2").distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators import metrics as m
+from clickwise.session import cut_lineage
 from clickwise.sources.tables import read_table
 
 RUN = ["run_id"]
@@ -87,14 +88,14 @@ def run_score_agreement(spark: SparkSession, base_dir: str, run_a: str = "m-0307
         "click_id", F.col("score").alias("sa"), F.col("prediction").alias("pa"), F.col("is_attributed").alias("la"))
     b = s.where(F.col("run_id") == run_b).select(
         "click_id", F.col("score").alias("sb"), F.col("prediction").alias("pb"), F.col("is_attributed").alias("lb"))
-    paired = a.join(b, "click_id")
+    paired = cut_lineage(a.join(b, "click_id"))
     summary = paired.agg(
         F.count(F.lit(1)).alias("pairs"), F.count(F.when(F.col("pa") != F.col("pb"), 1)).alias("disagree"),
         F.when((F.stddev_pop("sa") > 0) & (F.stddev_pop("sb") > 0), F.corr("sa", "sb")).alias("pearson"))
     long = paired.select(F.inline(F.array(
         F.struct(F.lit("a").alias("which"), F.col("sa").alias("score"), F.col("la").alias("label")),
         F.struct(F.lit("b").alias("which"), F.col("sb").alias("score"), F.col("lb").alias("label")))))
-    auc = m.exact_auc(long, ["which"], "score", "label")
+    auc = cut_lineage(m.exact_auc(long, ["which"], "score", "label"))
     auc_a = auc.where(F.col("which") == "a").select("auc").scalar()
     auc_b = auc.where(F.col("which") == "b").select("auc").scalar()
     return summary.select("pairs", "disagree", "pearson", auc_a.alias("auc_a"), auc_b.alias("auc_b"))

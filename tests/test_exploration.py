@@ -102,3 +102,23 @@ def test_heavy_hitters_tiny_capacity(spark):
     bound = len(rows) / 3
     assert 50 - bound <= got[1] <= 50
     assert all(v >= 1 for v in got.values())
+
+
+def test_heavy_hitter_fold_ships_without_the_package(tmp_path):
+    # the per-task function must run on Python workers that cannot import this package
+    import subprocess
+    import sys
+    from pyspark import cloudpickle
+    from clickwise.operators.heavy_hitters import _summaries
+    payload = tmp_path / "fold.pkl"
+    payload.write_bytes(cloudpickle.dumps(_summaries("ip", 2)))
+    script = (
+        "import pickle, sys, pandas as pd\n"
+        "sys.path = [p for p in sys.path if p not in ('', '.')]\n"
+        f"fold = pickle.loads(open({str(payload)!r}, 'rb').read())\n"
+        "out = pd.concat(fold(iter([pd.DataFrame({'ip': [1, 1, 2, 3]})])))\n"
+        "print(int(out.part_rows.sum()))\n"
+    )
+    done = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr
+    assert done.stdout.strip() == "4"
