@@ -1,39 +1,48 @@
 """Exactly-once table output for ``foreachBatch``.
 
 Spark replays an uncommitted micro-batch with the same batch id after a restart. The writer
-stores batch ``n`` under ``<path>/batch_id=n`` and records ``n`` in ``<path>/_commits`` once
-the data is written. A replayed batch that is already recorded is skipped; one that is not
-replaces only the partial output of its own earlier attempt. Readers see recorded batches
-only.
+stores each attempt of batch ``n`` in a fresh folder ``<path>/batch_id=n/attempt=<id>`` and,
+once the data is written, records ``(n, id)`` in ``<path>/_commits``. A replayed batch that
+is already recorded is skipped; an attempt that never got recorded is ignored by readers.
+Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _read_commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err.getCondition() or err):
+            return None
+        raise
+
+
 class BatchTableWriter:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
         self.commits = f"{self.path}/_commits"
 
     def _committed(self, spark: SparkSession, batch_id: int) -> bool:
-        try:
-            log = spark.read.parquet(self.commits)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err.getCondition() or err):
-                return False
-            raise
-        return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        log = _read_commits(spark, self.commits)
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         if self._committed(spark, batch_id):
             return
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(self.commits)
+        # a leading letter keeps partition discovery from reading the id as a number
+        attempt = "a" + uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
+        spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string") \
+            .write.mode("append").parquet(self.commits)
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write(df, batch_id)
@@ -42,9 +51,13 @@ class BatchTableWriter:
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All committed batch outputs under ``path``, with their ``batch_id``."""
     path = path.rstrip("/")
-    data = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
-    done = spark.read.parquet(f"{path}/_commits").distinct()
-    return data.join(done, "batch_id", "left_semi")
+    data = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/attempt=*")
+    data = data.withColumn("attempt", F.col("attempt").cast("string"))
+    done = _read_commits(spark, f"{path}/_commits")
+    if done is None:
+        return data.limit(0).drop("attempt")
+    first = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return data.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
