@@ -1,8 +1,7 @@
 """Duplicate detection and removal for replayed deliveries.
 
-Both operators aggregate by the id with ``min``/``max`` over a struct of the row, which
-Spark combines inside each task before the shuffle: a group of copies, however large,
-reaches the reducer as one partial row per task.
+Both operators aggregate by the id and combine inside each task before the shuffle, so a
+group of copies, however large, reaches the reducer as one partial row per task.
 """
 
 from __future__ import annotations
@@ -14,13 +13,22 @@ from pyspark.sql import functions as F
 
 
 def duplicate_report(df: DataFrame, id_col: str) -> DataFrame:
-    """Ids held by two or more rows: ``deliveries`` and whether all copies are identical."""
+    """Ids held by two or more rows: ``deliveries`` and whether all copies are identical.
+
+    Copies are identical when every column is NULL in all of them, or non-NULL in all of
+    them with equal minimum and maximum; these are fixed-width aggregates, so the grouping
+    runs as a hash aggregation with partial aggregation before the shuffle.
+    """
     others = [c for c in df.columns if c != id_col]
-    row = F.struct(*[F.col(c) for c in others])
-    grouped = df.groupBy(id_col).agg(
-        F.count(F.lit(1)).alias("deliveries"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return grouped.where(F.col("deliveries") >= 2).select(
-        id_col, "deliveries", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+    aggs = [F.count(F.lit(1)).alias("deliveries")]
+    for i, c in enumerate(others):
+        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+    grouped = df.groupBy(id_col).agg(*aggs).where(F.col("deliveries") >= 2)
+    same = F.lit(True)
+    for i in range(len(others)):
+        n, lo, hi = F.col(f"_n{i}"), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        same = same & ((n == 0) | ((n == F.col("deliveries")) & lo.eqNullSafe(hi)))
+    return grouped.select(id_col, "deliveries", same.alias("identical"))
 
 
 def keep_first(df: DataFrame, id_col: str, order_cols: Sequence[str]) -> DataFrame:

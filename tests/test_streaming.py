@@ -73,3 +73,17 @@ def test_running_totals(spark, tmp_path):
 def test_columns(spark, tmp_path):
     out = _run(spark, tmp_path, jobs.start_land_clicks, "cols")
     assert jobs.read_landed(spark, out).columns == CLICK_COLUMNS + ["click_date"]
+
+
+def test_batch_writer_skips_replays_and_ignores_uncommitted(spark, tmp_path):
+    from clickwise.streaming.sinks import BatchTableWriter, read_batches
+    path = str(tmp_path / "batches")
+    writer = BatchTableWriter(path)
+    first = spark.createDataFrame([(1, 10)], "k int, v int")
+    writer(first, 0)
+    writer(spark.createDataFrame([(1, 99)], "k int, v int"), 0)  # a replay of batch 0
+    writer(spark.createDataFrame([(2, 20)], "k int, v int"), 1)
+    # an attempt whose commit was never recorded, as after a crash mid-batch
+    spark.createDataFrame([(3, 30)], "k int, v int").write.parquet(f"{path}/batch_id=2/attempt=aleftover")
+    got = sorted((r.batch_id, r.k, r.v) for r in read_batches(spark, path).collect())
+    assert got == [(0, 1, 10), (1, 2, 20)]
