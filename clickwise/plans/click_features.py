@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.calendar import CALENDAR_COLUMNS, calendar_parts
-from clickwise.operators.group_stats import RECIPE_STAT_COLUMNS, RECIPE_STAT_SPECS, group_statistics
+from clickwise.operators.group_stats import RECIPE_STAT_COLUMNS, RECIPE_STAT_SPECS, partitioned_group_statistics
 from clickwise.operators.scaling import min_max_scale
 from clickwise.operators.target_encoding import all_present
 from clickwise.sources.tables import read_table
@@ -37,11 +37,14 @@ def scaled_calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def click_group_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every click with the eighteen per-group statistics of the feature recipe, computed
-    over the whole log as delivered (no rebalancing, no row drops)."""
+    over the whole log as delivered (no rebalancing, no row drops).
+
+    The ten address-keyed statistics share one shuffle by address (hot addresses split off);
+    the app- and channel-keyed ones join small group tables."""
     clicks = read_table(spark, base_dir, "ad_clicks").select(
         "click_id", "ip", "app", "device", "os", "channel",
         F.dayofmonth("click_time").alias("dt_day"), F.hour("click_time").alias("dt_hour"))
-    return group_statistics(clicks, RECIPE_STAT_SPECS).select("click_id", *RECIPE_STAT_COLUMNS)
+    return partitioned_group_statistics(clicks, RECIPE_STAT_SPECS, "ip").select("click_id", *RECIPE_STAT_COLUMNS)
 
 
 def ip_app_stats(spark: SparkSession, base_dir: str) -> DataFrame:

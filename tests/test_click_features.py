@@ -71,3 +71,20 @@ def test_min_max(spark):
     assert tuple(apply_min_max(new, b).first()) == (2.0, 0.5)
     with pytest.raises(ValueError):
         fit_min_max(df.where("a > 10"), ["a"])
+
+
+def test_partitioned_statistics_equal_joined(spark, sf_mid, odd_dir):
+    from clickwise.operators.group_stats import RECIPE_STAT_SPECS, partitioned_group_statistics
+    from pyspark.sql import functions as F
+    for d in (sf_mid, odd_dir):
+        base = spark.read.parquet(f"{d}/ad_clicks.parquet").select(
+            "click_id", "ip", "app", "device", "os", "channel",
+            F.dayofmonth("click_time").alias("dt_day"), F.hour("click_time").alias("dt_hour"))
+        def rounded(df):
+            # summation order differs between the two plans; compare to 9 decimals
+            return df.select(*[F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+        joined = rounded(group_statistics(base, RECIPE_STAT_SPECS))
+        for limit in (500, 10**9):
+            split = rounded(partitioned_group_statistics(base, RECIPE_STAT_SPECS, "ip", max_group_rows=limit))
+            assert split.columns == joined.columns
+            assert split.exceptAll(joined).count() == 0 and joined.exceptAll(split).count() == 0
