@@ -160,6 +160,41 @@ def attribution_lag_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
         "app", "attributed", "missing_time", "mean_lag", "median_lag", "p90_lag", "max_lag", "within_minute")
 
 
+def ip_click_bursts(spark: SparkSession, base_dir: str, min_clicks: int = 10, factor: float = 5.0) -> DataFrame:
+    """Addresses with burst minutes: minutes whose clicks reach both ``min_clicks`` and
+    ``factor`` times the address's own mean clicks per active minute, a click-farm signal.
+
+    Per address with at least one burst: clicks, active minutes, mean and max clicks per
+    minute, and burst minutes. Both aggregations are partial-then-final; the busiest
+    gateway collapses to one row per active minute before its rows meet.
+    """
+    c = read_table(spark, base_dir, "ad_clicks").where(F.col("click_time").isNotNull())
+    minute = F.make_timestamp_ntz(F.year("click_time"), F.month("click_time"), F.dayofmonth("click_time"),
+                                  F.hour("click_time"), F.minute("click_time"), F.lit(0))
+    per_minute = c.groupBy("ip", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    w_total, w_minutes = F.sum("n"), F.count(F.lit(1))
+    per_ip = per_minute.groupBy("ip").agg(
+        w_total.alias("clicks"), w_minutes.alias("active_minutes"), F.max("n").alias("max_per_minute"))
+    scored = per_minute.join(per_ip, "ip").withColumn(
+        "mean_per_minute", F.col("clicks") / F.col("active_minutes"))
+    burst = (F.col("n") >= F.lit(min_clicks)) & (F.col("n") >= F.lit(factor) * F.col("mean_per_minute"))
+    out = scored.groupBy("ip", "clicks", "active_minutes", "mean_per_minute", "max_per_minute").agg(
+        F.count(F.when(burst, 1)).alias("burst_minutes"))
+    return out.where(F.col("burst_minutes") > 0).select(
+        "ip", "clicks", "active_minutes", "mean_per_minute", "max_per_minute", "burst_minutes")
+
+
+IP_CLICK_BURSTS_SQL = """
+WITH m AS (SELECT ip, date_trunc('minute', click_time) AS minute, count(*) AS n
+           FROM ad_clicks WHERE click_time IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT ip, sum(n)::BIGINT AS clicks, count(*) AS active_minutes, max(n) AS max_per_minute FROM m GROUP BY ip)
+SELECT p.ip, p.clicks, p.active_minutes, p.clicks / p.active_minutes AS mean_per_minute, p.max_per_minute,
+       count(*) FILTER (WHERE m.n >= 10 AND m.n >= 5.0 * (p.clicks / p.active_minutes)) AS burst_minutes
+FROM m JOIN p USING (ip)
+GROUP BY p.ip, p.clicks, p.active_minutes, p.max_per_minute
+HAVING count(*) FILTER (WHERE m.n >= 10 AND m.n >= 5.0 * (p.clicks / p.active_minutes)) > 0"""
+
+
 ATTRIBUTION_LAG_BY_APP_SQL = """
 WITH c AS (SELECT app, (epoch_us(attributed_time) - epoch_us(click_time)) / 1e6 AS lag
            FROM ad_clicks WHERE app IS NOT NULL AND is_attributed = 1)

@@ -19,6 +19,7 @@ CASES = [
     (cl.duplicate_click_report, cl.DUPLICATE_CLICK_REPORT_SQL, False),
     (cl.dedupe_click_log, cl.DEDUPE_CLICK_LOG_SQL, False),
     (cl.attribution_lag_by_app, cl.ATTRIBUTION_LAG_BY_APP_SQL, False),
+    (cl.ip_click_bursts, cl.IP_CLICK_BURSTS_SQL, False),
 ]
 
 
