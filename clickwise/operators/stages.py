@@ -8,7 +8,8 @@
 * ``MinMaxColumns`` fits per-column bounds; ``MinMaxColumnsModel`` rescales named columns.
 
 Group keys may be given as one name or a list. Unknown statistics and clashing output
-names raise ``ValueError`` when the stage runs.
+names raise ``ValueError`` when the stage runs. ``TargetRateModel`` holds a fitted table, so
+it is saved with its own ``save``/``load`` rather than through ``Pipeline.save``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasLabelCol, HasOutputCol
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwise.functions.calendar import CALENDAR_COLUMNS, calendar_parts
 from clickwise.functions.rates import DEFAULT_SATURATION
@@ -94,7 +96,6 @@ class TargetRateModel(Model):
         self.table, self.keys, self.output, self.unseen = table, list(keys), output, unseen
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        from pyspark.sql import functions as F
         spec = RateSpec(tuple(self.keys), self.output)
         fitted = self.table.select(*self.keys, "score", F.lit(True).alias("_seen"))
         unseen = None if self.unseen != self.unseen else self.unseen
