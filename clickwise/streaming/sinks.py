@@ -2,9 +2,10 @@
 
 Spark replays an uncommitted micro-batch with the same batch id after a restart. The writer
 stores each attempt of batch ``n`` in a fresh folder ``<path>/batch_id=n/attempt=<id>`` and,
-once the data is written, records ``(n, id)`` in ``<path>/_commits``. A replayed batch that
-is already recorded is skipped; an attempt that never got recorded is ignored by readers.
-Nothing is ever overwritten or deleted.
+once the data is written, records the attempt under ``<path>/_commits/batch_id=n``. A
+replayed batch that is already recorded is skipped (one small folder is read, however long
+the stream has run); an attempt that never got recorded is ignored by readers. Nothing is
+ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ class BatchTableWriter:
         self.commits = f"{self.path}/_commits"
 
     def _committed(self, spark: SparkSession, batch_id: int) -> bool:
-        log = _read_commits(spark, self.commits)
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        log = _read_commits(spark, f"{self.commits}/batch_id={batch_id}")
+        return log is not None and log.limit(1).count() > 0
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -41,8 +42,8 @@ class BatchTableWriter:
         # a leading letter keeps partition discovery from reading the id as a number
         attempt = "a" + uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
-        spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string") \
-            .write.mode("append").parquet(self.commits)
+        spark.createDataFrame([(attempt,)], "attempt string") \
+            .write.mode("append").parquet(f"{self.commits}/batch_id={batch_id}")
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write(df, batch_id)
@@ -52,11 +53,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All committed batch outputs under ``path``, with their ``batch_id``."""
     path = path.rstrip("/")
     data = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/attempt=*")
-    data = data.withColumn("attempt", F.col("attempt").cast("string"))
+    data = data.withColumns({"batch_id": F.col("batch_id").cast("long"),
+                             "attempt": F.col("attempt").cast("string")})
     done = _read_commits(spark, f"{path}/_commits")
     if done is None:
         return data.limit(0).drop("attempt")
-    first = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    batch = F.col("batch_id").cast("long").alias("batch_id")
+    first = done.groupBy(batch).agg(F.min("attempt").alias("attempt"))
     return data.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
