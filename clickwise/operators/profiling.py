@@ -33,19 +33,23 @@ def numeric_long(df: DataFrame, cols: Sequence[str], name_col: str = "column_nam
 
 def exact_quantiles(long_df: DataFrame, probs: Sequence[float] = QUARTILES,
                     name_col: str = "column_name", value_col: str = "value",
-                    buckets: int = 4096) -> DataFrame:
+                    buckets: int = 4096, stats: DataFrame | None = None) -> DataFrame:
     """Interpolated quantiles per group: ``(name_col, p, q)``, one row per group and ``p``.
 
     Two levels of equal-width range buckets narrow each wanted rank down to one sub-bucket
     (``buckets`` squared per group), and only the values of those sub-buckets are ranked.
+    ``stats`` may supply the per-group non-NULL count ``n``, minimum ``lo`` and maximum
+    ``hi`` when a caller has already aggregated them.
     """
     g = name_col
     vals = long_df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(
         g, F.col(value_col).alias("v"))
     # The small tables below (one row per column, per wanted rank, per wanted bucket) are
     # materialised once; otherwise every reuse would re-derive them from the full table.
-    stats = cut_lineage(vals.groupBy(g).agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")))
+    if stats is None:
+        stats = cut_lineage(vals.groupBy(g).agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")))
+    stats = stats.where(F.col("n") > 0).select(g, "n", "lo", "hi")
     width = (F.col("hi") - F.col("lo")) / buckets
     b1 = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1))).cast("int")
@@ -99,31 +103,24 @@ def _quartile_columns(quantiles: DataFrame, name_col: str = "column_name") -> Da
         F.max(F.when(F.col("p") == p, F.col("q"))).alias(f"q{int(p * 100)}") for p in QUARTILES])
 
 
-def _moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, nulls, mean, sample std, min and max of every column in one wide aggregation,
-    returned as one row per column."""
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [F.count(c).alias(f"{c}__count"), F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__nulls"),
-                 F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
-                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("_pos"),
-                 *[F.col(f"{c}__{m}").alias(m) for m in ("count", "nulls", "mean", "std", "min", "max")])
-        for i, c in enumerate(cols)])
-    return wide.select(F.inline(rows))
+def _summary(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The long table and one materialised row per column: non-NULL count ``n``, NULL count,
+    mean, sample std, ``lo``/``hi`` (min, max) and distinct non-NULL values, all from one
+    grouped aggregation."""
+    long = numeric_long(df, cols)
+    v = F.col("value")
+    present = v.isNotNull() & ~F.isnan(v)
+    summary = long.groupBy("column_name").agg(
+        F.count(F.when(present, 1)).alias("n"), F.count(F.when(v.isNull(), 1)).alias("nulls"),
+        F.avg(F.when(present, v)).alias("mean"), F.stddev_samp(F.when(present, v)).alias("std"),
+        F.min(F.when(present, v)).alias("lo"), F.max(F.when(present, v)).alias("hi"),
+        F.count_distinct(F.when(present, v)).alias("distinct"))
+    return long, cut_lineage(summary)
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, std, min, interpolated quartiles and max per numeric column."""
-    m = _moments(df, cols)
-    q = _quartile_columns(exact_quantiles(numeric_long(df, cols)))
-    return m.join(q, "column_name", "left").orderBy("_pos").select(
-        "column_name", "count", "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min", "q25", "q50", "q75", "max")
+    return profile(df, cols).select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -142,14 +139,21 @@ def cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """describe() plus NULL count and cardinality (NULL counting as one value)."""
-    m = _moments(df, cols)
-    q = _quartile_columns(exact_quantiles(numeric_long(df, cols)))
-    card = cardinality(df, cols).select("column_name", F.col("distinct_values").alias("cardinality"))
-    return m.join(q, "column_name", "left").join(card, "column_name", "left").orderBy("_pos").select(
-        "column_name", "count", "nulls", "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min", "q25", "q50", "q75", "max", "cardinality")
+    """describe() plus NULL count and cardinality (NULL counting as one value), from one
+    summary aggregation and the distributed quartile search."""
+    long, summary = _summary(df, cols)
+    q = _quartile_columns(exact_quantiles(long, stats=summary))
+    order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
+    has_data = F.col("n") > 0
+    return order.join(summary, "column_name", "left").join(q, "column_name", "left").orderBy("_pos").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.when(has_data, F.col("mean")).alias("mean"),
+        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+        F.when(has_data, F.col("lo")).alias("min"), "q25", "q50", "q75",
+        F.when(has_data, F.col("hi")).alias("max"),
+        (F.coalesce("distinct", F.lit(0)) + (F.coalesce("nulls", F.lit(0)) > 0).cast("long"))
+        .cast("bigint").alias("cardinality"))
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
