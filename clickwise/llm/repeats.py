@@ -37,8 +37,8 @@ from clickwise.llm.texts import (
     byte_view, distinct_runs, gram_hashes, prefix_sums, slices, span_hashes, window_minima,
 )
 
-SHARD_BYTES = 8 << 20
-RANGE_BYTES = 24 << 20
+SHARD_BYTES = 4 << 20
+RANGE_BYTES = 12 << 20
 _SEED_GRAM = 24
 _PHRASE_BYTES = 64
 
@@ -66,7 +66,7 @@ class _Shard:
             sums = prefix_sums(data)
             grams = gram_hashes(sums, _SEED_GRAM)
             cuts = np.flatnonzero((grams >> np.uint64(20)) % np.uint64(_PHRASE_BYTES) == 0)
-            phrases = np.union1d(starts[:-1], cuts)
+            phrases = distinct_runs(np.sort(np.concatenate((starts[:-1], cuts))))
             yield a, data, starts, sums, grams, phrases[phrases < len(data)]
 
     def phrases(self) -> tuple[np.ndarray, np.ndarray]:
@@ -115,18 +115,26 @@ class _Shard:
             done += int(run[-1]) + 1 if len(run) else 0
             yield a, data, starts, sums, whole & ~new, left
 
-    def suffixes(self, fresh: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes, ranks = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for a, _, starts, sums, _, left in self.candidates(fresh, shared):
+    def suffixes(self, fresh: np.ndarray, shared: np.ndarray):
+        """Hashes, document ranks and starts of the strings that are left to compare, and the
+        starts of all strings that repeated phrases settle."""
+        hashes, ranks, at, settled = [np.empty(0, np.uint64)], *([np.empty(0, np.int64)] for _ in range(3))
+        for a, _, starts, sums, done, left in self.candidates(fresh, shared):
             hashes.append(span_hashes(sums, left, left + self.length))
             ranks.append(self.rank[a + np.searchsorted(starts, left, "right") - 1])
-        return np.concatenate(hashes), np.concatenate(ranks)
+            at.append(self.offsets[a] + left)
+            settled.append(self.offsets[a] + np.flatnonzero(done))
+        return tuple(map(np.concatenate, (hashes, ranks, at, settled)))
 
 
-def _first_ranks(hashes: np.ndarray, ranks: np.ndarray):
-    """Sorted distinct hashes, each item's place among them, and each one's first document."""
-    distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-    return distinct, place, ranks[first]
+def _compare(hashes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes, each item's place among them, and whether an earlier document of
+    the shard has it. Items come in document order."""
+    distinct = distinct_runs(np.sort(hashes))
+    place = np.searchsorted(distinct, hashes)
+    first = np.empty(len(distinct), np.int64)
+    first[place[::-1]] = ranks[::-1]
+    return distinct, place, first[place] != ranks
 
 
 def _bounds(distinct: np.ndarray, ranges: int) -> np.ndarray:
@@ -134,50 +142,52 @@ def _bounds(distinct: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(distinct, edges), [len(distinct)]))
 
 
-def _answers(flags: pa.Table, step: int, sizes: np.ndarray) -> np.ndarray:
-    """The answer bits to one step's fingerprints, in their sorted order."""
-    out = np.zeros(int(sizes[-1]), bool)
-    for s, part, payload in zip(flags["step"].to_pylist(), flags["part"].to_pylist(), flags["payload"]):
-        if s == step:
-            a, b = sizes[part], sizes[part + 1]
-            out[a:b] = np.unpackbits(np.frombuffer(payload.as_buffer(), np.uint8), count=b - a)
-    return out
-
-
-def _state(shard: _Shard, flags: pa.Table | None, steps: int, ranges: int):
-    """What the answers of the first ``steps`` steps say: new phrases, shared minima, and for
-    each left string whether an earlier document has it."""
-    fresh = shared = earlier = None
-    if steps >= 1:
-        distinct, place, first = _first_ranks(*(items := shard.phrases()))
-        before = _answers(flags, 1, _bounds(distinct, ranges))
-        fresh = ~before[place] & (first[place] == items[1])
-    if steps >= 2:
-        distinct, place, first = _first_ranks(*(items := shard.minima(fresh)))
-        several = np.zeros(len(distinct), bool)
-        several[place[first[place] != items[1]]] = True
-        shared = (several | _answers(flags, 2, _bounds(distinct, ranges)))[place]
-    if steps >= 3:
-        distinct, place, first = _first_ranks(*(items := shard.suffixes(fresh, shared)))
-        earlier = _answers(flags, 3, _bounds(distinct, ranges))[place] | (first[place] != items[1])
-    return fresh, shared, earlier
+class _Flags:
+    """What a shard knows so far: answers to its last fingerprints, and the settled bits of
+    earlier steps, one for each item in text order."""
+
+    def __init__(self, table: pa.Table):
+        self.rows = list(zip(table["step"].to_pylist(), table["part"].to_pylist(), table["payload"]))
+
+    def settled(self, step: int) -> np.ndarray:
+        bits = [np.frombuffer(p.as_buffer(), np.uint8) for s, part, p in self.rows if s == step and part < 0]
+        return np.unpackbits(bits[0]).view(bool) if bits else np.empty(0, bool)
+
+    def answers(self, step: int, distinct: np.ndarray, ranges: int) -> np.ndarray:
+        """The answer bits to one step's fingerprints, in their sorted order."""
+        cuts, out = _bounds(distinct, ranges), np.zeros(len(distinct), bool)
+        for s, part, p in self.rows:
+            if s == step and part >= 0:
+                a, b = cuts[part], cuts[part + 1]
+                out[a:b] = np.unpackbits(np.frombuffer(p.as_buffer(), np.uint8), count=b - a)
+        return out
 
 
 def _send(step: int, id_col: str, text_col: str, length: int, ranges: int):
-    """A shard's fingerprints of this step, cut into ranges, and the answers it has so far."""
-    def run(key, table, flags=None):
-        number = key[0].as_py()
-        shard = _Shard(table, id_col, text_col, length)
-        fresh, shared, _ = _state(shard, flags, step - 1, ranges)
-        hashes, _ = (shard.phrases() if step == 1 else shard.minima(fresh) if step == 2
-                     else shard.suffixes(fresh, shared))
-        distinct = np.unique(hashes)
+    """A shard's fingerprints of this step, cut into ranges, and the bits settled before."""
+    def run(key, table, answers=None):
+        number, shard, known = key[0].as_py(), _Shard(table, id_col, text_col, length), []
+        if step == 1:
+            hashes, _ = shard.phrases()
+        else:
+            flags = _Flags(answers)
+            if step == 2:
+                distinct, place, again = _compare(*shard.phrases())
+                known = [~(flags.answers(1, distinct, ranges)[place] | again)]
+                hashes, _ = shard.minima(*known)
+            else:
+                fresh = flags.settled(1)
+                hashes, ranks = shard.minima(fresh)
+                distinct, place, again = _compare(hashes, ranks)
+                several = flags.answers(2, distinct, ranges)
+                several[place[again]] = True
+                known = [fresh, several[place]]
+                hashes = shard.suffixes(*known)[0]
+        distinct = distinct_runs(np.sort(hashes))
         cuts = _bounds(distinct, ranges)
         rows = [(r, step, r, number, distinct[cuts[r]:cuts[r + 1]].tobytes())
                 for r in range(ranges) if cuts[r] < cuts[r + 1]]
-        if flags is not None:
-            rows += [((number + p) % ranges, s, p, number, b) for s, p, b in zip(
-                flags["step"].to_pylist(), flags["part"].to_pylist(), flags["payload"].to_pylist())]
+        rows += [(number % ranges, i, -1, number, np.packbits(bits).tobytes()) for i, bits in enumerate(known, 1)]
         return pa.table([pa.array(c, t) for c, t in zip(
             zip(*rows) if rows else [[]] * 5, (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
             names=["slot", "step", "part", "shard", "payload"])
@@ -187,10 +197,10 @@ def _send(step: int, id_col: str, text_col: str, length: int, ranges: int):
 
 def _answer(step: int):
     """For each fingerprint of a range: does an earlier shard have it (steps 1 and 3), or does
-    any other shard (step 2)? Earlier answers pass through."""
+    any other shard (step 2)? Settled bits pass through."""
     def run(messages: pa.Table) -> pa.Table:
         messages = messages.sort_by("shard")
-        steps = messages["step"].to_numpy()
+        steps = np.where(messages["part"].to_numpy() < 0, 0, messages["step"].to_numpy())
         payloads = [np.frombuffer(b.as_buffer(), np.uint64 if s == step else np.uint8)
                     for s, b in zip(steps, messages["payload"])]
         own = np.sort(np.concatenate([np.empty(0, np.uint64)] + [p for s, p in zip(steps, payloads) if s == step]))
@@ -212,19 +222,18 @@ def _answer(step: int):
 
 
 def _cut(id_col: str, text_col: str, length: int, ranges: int, schema: pa.Schema):
-    def run(key: tuple, table: pa.Table, flags: pa.Table) -> pa.Table:
+    def run(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _Shard(table, id_col, text_col, length)
-        fresh, shared, earlier = _state(shard, flags, 3, ranges)
+        flags = _Flags(answers)
+        fresh, shared = flags.settled(1), flags.settled(2)
+        hashes, ranks, at, settled = shard.suffixes(fresh, shared)
+        distinct, place, again = _compare(hashes, ranks)
+        earlier = flags.answers(3, distinct, ranges)[place] | again
         gone = np.zeros(len(shard.data) + 1, np.int32)
-        done = 0
-        for a, _, _, _, settled, left in shard.candidates(fresh, shared):
-            base = shard.offsets[a]
-            hits = left[earlier[done:done + len(left)]]
-            done += len(left)
-            at = base + np.concatenate((np.flatnonzero(settled), hits))
-            gone[at] += 1
-            gone[at + length] -= 1
-        gone = np.cumsum(gone[:-1]) > 0
+        for starts in (settled, at[earlier]):
+            gone[starts] += 1
+            gone[starts + length] -= 1
+        gone = np.cumsum(gone[:-1], dtype=np.int32) > 0
         kept, removed, spans = [], [], []
         for a, b in zip(shard.offsets[:-1], shard.offsets[1:]):
             mask = gone[a:b]
