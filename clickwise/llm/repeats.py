@@ -25,7 +25,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from clickwise.llm.shards import shard_edges, shard_of, text_bytes
 from clickwise.llm.texts import (
     byte_view, distinct_runs, gram_hashes, prefix_sums, slices, span_hashes, window_minima,
 )
@@ -263,17 +263,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError(f"length must be at least {_SEED_GRAM}")
     clash = {"n_bytes", "n_removed", "removed", "kept", "_shard"} & set(docs.columns)
     docs = docs.drop(*clash)
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    shards = max(1, math.ceil(size / SHARD_BYTES))
+    size = text_bytes(docs, text_col)
     ranges = max(1, math.ceil(size * 8 / 16 / RANGE_BYTES))
-    cuts = [i / shards for i in range(1, shards)]
-    edges = np.unique(np.array(docs.approxQuantile(id_col, cuts, 0.2 / shards) if cuts else [], np.float64))
-
-    @F.pandas_udf(T.IntegerType())
-    def shard_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(edges, ids.astype("float64").fillna(-np.inf), "right"))
-
-    sharded = docs.withColumn("_shard", shard_of(F.col(id_col)))
+    edges = shard_edges(docs, id_col, size, SHARD_BYTES)
+    sharded = docs.withColumn("_shard", shard_of(edges, F.col(id_col)))
     by_shard = sharded.groupBy("_shard")
     args = (id_col, text_col, length, ranges)
     flags = by_shard.applyInArrow(_send(1, *args), _MESSAGES)
