@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.session import cut_lineage
 
 
+def join_labels(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Merge the trees of each pair; every label points to a smaller or equal index."""
+    while len(x):
+        a, b = label[x], label[y]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label[:] = label[label]
+        left = label[x] != label[y]
+        x, y = x[left], y[left]
+
+
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Each edge (a, b) with ``low``, the smallest neighbour of a."""
     low = edges.groupBy("a").agg(F.min("b").alias("low"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.components import connected_components
+from clickwise.llm.components import connected_components, join_labels
 from clickwise.session import cut_lineage
 
 _BITS = 64
@@ -119,17 +119,6 @@ class _GrayIndex:
                 stack.append((level - 1, below_x[keep], below_y[keep]))
 
 
-def _join_labels(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
-    """Merge the trees of each pair; every label points to a smaller or equal index."""
-    while len(x):
-        a, b = label[x], label[y]
-        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
-        while (label[label] != label).any():
-            label[:] = label[label]
-        left = label[x] != label[y]
-        x, y = x[left], y[left]
-
-
 def _links(distance: int):
     """Links (a, b) between the documents of one group's fingerprints, enough to connect all
     that are within ``distance`` of each other."""
@@ -139,7 +128,7 @@ def _links(distance: int):
         key, bits, doc = key[order], bits[order], doc[order]
         label = np.arange(len(bits))
         for x, y in _GrayIndex(bits, key).pairs(distance):
-            _join_labels(label, x, y)
+            join_labels(label, x, y)
         own = np.flatnonzero(label != np.arange(len(label)))
         return pa.record_batch([pa.array(doc[own]), pa.array(doc[label[own]])], ["a", "b"])
 
