@@ -21,25 +21,25 @@ BLOCK_TOKENS = 1_000_000
 _POINTS = 32
 
 
-def _figures(totals: DataFrame, exponents: list[float]) -> list[tuple[float, float, float]]:
-    """Per exponent: sum of the powers of the shares, entropy of the mix, and the greatest ratio
-    of a source's weight to its share."""
+def _figures(totals: DataFrame, exponents: list[float]) -> list[tuple[float, float, float, float]]:
+    """Per exponent: sum of the powers of the shares, entropy of the mix, and the greatest and
+    the smallest ratio of a source's weight to its share."""
     powers = [F.pow("share", F.lit(a)) for a in exponents]
     row = totals.agg(F.max("share"), F.min("share"), *[F.sum(p) for p in powers],
                      *[F.sum(p * F.log("share") * a) for p, a in zip(powers, exponents)]).first()
-    out = []
-    for a, total, logs in zip(exponents, row[2:2 + len(exponents)], row[2 + len(exponents):]):
-        out.append((total, math.log(total) - logs / total, row[1] ** (a - 1) / total))
-    return out
+    return [(total, math.log(total) - logs / total, row[1] ** (a - 1) / total, row[0] ** (a - 1) / total)
+            for a, total, logs in zip(exponents, row[2:], row[2 + len(exponents):])]
 
 
-def find_exponent(totals: DataFrame, passes: float, max_repeats: float | None, entropy: float | None) -> float:
+def find_exponent(totals: DataFrame, passes: float | None, max_repeats: float | None, entropy: float | None) -> float:
     """The smallest exponent in 0..1 that keeps both limits, to nine decimals.
 
-    ``totals`` has a ``share`` per source. Entropy and repeats both fall as the exponent rises;
+    ``totals`` has a ``share`` per source. ``passes`` is the size of the mix in corpora; without it
+    the mix is just large enough to use every document. Entropy and repeats both fall as the exponent rises;
     each round looks at 32 exponents in one aggregation, so the sources stay distributed."""
-    def kept(figures: tuple[float, float, float]) -> bool:
-        return ((max_repeats is None or figures[2] * passes <= max_repeats * (1 + 1e-12))
+    def kept(figures: tuple[float, float, float, float]) -> bool:
+        repeats = figures[2] * (passes or 1 / figures[3])
+        return ((max_repeats is None or repeats <= max_repeats * (1 + 1e-12))
                 and (entropy is None or figures[1] <= entropy))
 
     low, high = 0.0, 1.0
@@ -59,8 +59,8 @@ def mix_sources(docs: DataFrame, tokens: Column, id_col: str = "doc_id", source_
     """(id, source, epoch, position): each use of a document in the mix, and a random rank that
     brings blocks of all sources in turn.
 
-    ``tokens`` gives a document's size; ``budget`` is that of the mix, by default all tokens.
-    Without a limit all sources weigh the same. A null source is a source. One without tokens
+    ``tokens`` gives a document's size and ``budget`` that of the mix; by default it is just large
+    enough to use every document. Without a limit all sources weigh the same. A null source is a source. One without tokens
     is used once. A source is overspent by less than one document, and never underspent.
     """
     sizes = cut_lineage(docs.select(
@@ -69,17 +69,18 @@ def mix_sources(docs: DataFrame, tokens: Column, id_col: str = "doc_id", source_
     totals = cut_lineage(sizes.groupBy("source").agg(F.sum("tokens").alias("total")))
     whole = totals.agg(F.sum("total")).first()[0] or 0
     shares = totals.where("total > 0").select((F.col("total") / float(whole or 1)).alias("share"))
-    passes = (whole if budget is None else budget) / max(whole, 1)
+    passes = None if budget is None else budget / max(whole, 1)
     exponent = find_exponent(shares, passes, max_repeats, entropy) if whole else 1.0
-    power = _figures(shares, [exponent])[0][0] if whole else 1.0
+    power, _, _, least = _figures(shares, [exponent])[0] if whole else (1.0, 0.0, 1.0, 1.0)
 
     # How often each source is passed over, and the tokens left for its last pass.
     share = F.col("total") / F.lit(float(max(whole, 1)))
-    spend = F.round(F.pow(share, F.lit(exponent)) / F.lit(power) * F.lit(passes * whole)).cast("bigint")
+    uses = F.pow(share, F.lit(exponent - 1)) / F.lit(power) * F.lit(passes or 1 / least)
+    full = F.when(F.col("total") > 0, F.floor(uses + 1e-9)).otherwise(1).cast("int")
     plan = totals.select(
         F.col("source").alias("_source"), F.greatest(F.lit(1), F.ceil(F.col("total") / BLOCK_TOKENS)).alias("blocks"),
-        F.when(F.col("total") > 0, F.floor(spend / F.col("total"))).otherwise(1).cast("int").alias("full"),
-        F.when(F.col("total") > 0, spend % F.col("total")).otherwise(0).alias("rest"))
+        full.alias("full"), F.when(F.col("total") > 0, F.round((uses - full) * F.col("total")).cast("bigint"))
+        .otherwise(0).alias("rest"))
     placed = (sizes.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
               .withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("blocks"))))
 
@@ -112,6 +113,6 @@ def word_count(text: Column) -> Column:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A training mix as large as the corpus in which no source is repeated over 1.25 times."""
+    """A training mix of all documents in which no source is passed over more than 1.25 times."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     return mix_sources(docs, word_count(F.col("text")), max_repeats=1.25).withColumnRenamed("id", "doc_id")

@@ -221,7 +221,7 @@ def _answer(step: int):
     return run
 
 
-def _cut(id_col: str, text_col: str, length: int, ranges: int, schema: pa.Schema):
+def _cut(id_col: str, text_col: str, length: int, ranges: int, schema: pa.Schema, whole_characters: bool):
     def run(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _Shard(table, id_col, text_col, length)
         flags = _Flags(answers)
@@ -237,7 +237,8 @@ def _cut(id_col: str, text_col: str, length: int, ranges: int, schema: pa.Schema
         kept, removed, spans = [], [], []
         for a, b in zip(shard.offsets[:-1], shard.offsets[1:]):
             mask = gone[a:b]
-            kept.append(shard.data[a:b][~mask].tobytes())
+            left = shard.data[a:b][~mask].tobytes()
+            kept.append(left.decode("utf-8", "ignore").encode() if whole_characters else left)
             edges = np.flatnonzero(np.diff(np.concatenate(([False], mask, [False])))).tolist()
             spans.append([{"start": s, "end": e} for s, e in zip(edges[::2], edges[1::2])])
             removed.append(int(mask.sum()))
@@ -250,14 +251,15 @@ def _cut(id_col: str, text_col: str, length: int, ranges: int, schema: pa.Schema
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 50) -> DataFrame:
+                   length: int = 50, whole_characters: bool = False) -> DataFrame:
     """Documents without the passages that documents with a smaller id contain.
 
     Returns all columns but the text, plus ``n_bytes`` (UTF-8 length), ``n_removed``,
     ``removed`` (maximal removed runs as byte offsets, end exclusive) and ``kept`` (the
     remaining bytes). Repeats within one document stay. A null text is an empty one; a null
     id sorts before all others; rows that share an id count as one document and keep what
-    they share. Strings are judged on the texts as given, not on what is left of them.
+    they share. A run may end within a character; ``whole_characters`` drops the rest of it from
+    ``kept``, so that it stays valid text. Strings are judged on the texts as given, not on what is left of them.
     """
     if length < _SEED_GRAM:
         raise ValueError(f"length must be at least {_SEED_GRAM}")
@@ -277,7 +279,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     more = T.StructType.fromDDL("n_bytes bigint, n_removed bigint, "
                                 "removed array<struct<start: bigint, end: bigint>>, kept binary")
     out = T.StructType([f for f in docs.schema if f.name != text_col] + more.fields)
-    return by_shard.cogroup(flags.groupBy("shard")).applyInArrow(_cut(*args, to_arrow_schema(out)), out)
+    return by_shard.cogroup(flags.groupBy("shard")).applyInArrow(_cut(*args, to_arrow_schema(out), whole_characters), out)
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,15 +1,60 @@
-"""From raw documents to a tokenised training mix, one stage after the other."""
+"""From raw documents to a tokenised training mix.
 
-from __future__ import annotations
+Each stage works on all documents that the one before it kept, and its decisions take effect.
+"""
 
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickwise.llm import bpe, mixing, quality, repeats, simhash
+from clickwise.session import run_output_dir
+
+
+def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    scored = quality.score_quality(docs, quality.fitted_on(spark, sf_dir))
+    return scored.where(F.col("score") >= 0.3).select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of each group whose SimHash fingerprints are within two bits."""
+    groups = simhash.near_duplicates(docs, shingle_words=3, distance=2)
+    return docs.join(groups.where("id = component").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The texts without passages of 50 bytes or more that an earlier document has."""
+    text = F.col("kept").cast("string")
+    return (repeats.remove_repeats(docs, whole_characters=True)
+            .withColumns({"text": text, "n_chars": F.length(text).cast("bigint")}).select(*docs.columns))
+
+
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every document, those of small sources up to 1.25 times on average."""
+    used = mixing.mix_sources(docs, mixing.word_count(F.col("text")), max_repeats=1.25)
+    return docs.join(used.select(F.col("id").alias("doc_id")), "doc_id").select(*docs.columns)
+
+
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids in place of the texts."""
+    return bpe.encode_documents(docs, bpe.byte_bpe_vocabulary())
+
 
-STAGES = []
+STAGES = [
+    ("quality classifier", drop_poor_text),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("source mix", mix),
+    ("tokens", tokenise),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply every stage to ``documents``; each one's result is written and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), run_output_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
     return docs

@@ -30,7 +30,9 @@ def test_budgets_and_passes(spark, monkeypatch, block_tokens, limits):
         uses[r.id].append(r.epoch)
     assert uses.pop(9999) == [0]
     whole = sum(totals.values())
-    budget = limits.get("budget", whole)
+    budget = limits.get("budget", sum(used.values()))
+    if "budget" not in limits:
+        assert {i for i, _, n in rows if n} == set(uses)
     weights = {s: n / budget for s, n in used.items() if n}
     # Whole passes come first: no document is used twice more than another of its source.
     for s in totals:
