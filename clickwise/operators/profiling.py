@@ -105,22 +105,20 @@ def _quartile_columns(quantiles: DataFrame, name_col: str = "column_name") -> Da
 
 def _summary(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The long table and one materialised row per column: non-NULL count ``n``, NULL count,
-    mean, sample std, ``lo``/``hi`` (min, max) and distinct non-NULL values, all from one
-    grouped aggregation."""
+    mean, sample std and ``lo``/``hi`` (min, max), all from one grouped aggregation."""
     long = numeric_long(df, cols)
     v = F.col("value")
     present = v.isNotNull() & ~F.isnan(v)
     summary = long.groupBy("column_name").agg(
         F.count(F.when(present, 1)).alias("n"), F.count(F.when(v.isNull(), 1)).alias("nulls"),
         F.avg(F.when(present, v)).alias("mean"), F.stddev_samp(F.when(present, v)).alias("std"),
-        F.min(F.when(present, v)).alias("lo"), F.max(F.when(present, v)).alias("hi"),
-        F.count_distinct(F.when(present, v)).alias("distinct"))
+        F.min(F.when(present, v)).alias("lo"), F.max(F.when(present, v)).alias("hi"))
     return long, cut_lineage(summary)
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, std, min, interpolated quartiles and max per numeric column."""
-    return profile(df, cols).select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    return _described(df, cols).drop("nulls", "_pos")
 
 
 def cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -139,8 +137,17 @@ def cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """describe() plus NULL count and cardinality (NULL counting as one value), from one
-    summary aggregation and the distributed quartile search."""
+    """describe() plus NULL count and cardinality (NULL counting as one value). Distinct values
+    are counted in the column's own type, so large whole numbers stay apart."""
+    counts = cut_lineage(cardinality(df, cols))
+    return (_described(df, cols).join(counts, "column_name").orderBy("_pos")
+            .withColumn("cardinality", F.col("distinct_values").cast("bigint"))
+            .drop("_pos", "distinct_values", "has_null"))
+
+
+def _described(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The columns of describe() with NULL counts and each column's place, from one summary
+    aggregation and the distributed quartile search."""
     long, summary = _summary(df, cols)
     q = _quartile_columns(exact_quantiles(long, stats=summary))
     order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
@@ -151,9 +158,7 @@ def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.when(has_data, F.col("mean")).alias("mean"),
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
         F.when(has_data, F.col("lo")).alias("min"), "q25", "q50", "q75",
-        F.when(has_data, F.col("hi")).alias("max"),
-        (F.coalesce("distinct", F.lit(0)) + (F.coalesce("nulls", F.lit(0)) > 0).cast("long"))
-        .cast("bigint").alias("cardinality"))
+        F.when(has_data, F.col("hi")).alias("max"), "_pos")
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:

@@ -81,13 +81,19 @@ SELECT column_name, count(v) AS count, avg(v) AS mean,
        max(v) AS max
 FROM ({_long_sql(NUMERIC_CLICK_COLUMNS)}) GROUP BY column_name, pos ORDER BY pos"""
 
+def _distinct_sql(cols: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + "
+        f"CASE WHEN count(*) > count({c}) THEN 1 ELSE 0 END AS distinct_values FROM ad_clicks" for c in cols)
+
+
 PROFILE_CLICK_LOG_SQL = f"""
 SELECT column_name, count(v) AS count, count(*) - count(v) AS nulls, avg(v) AS mean,
        CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
-       max(v) AS max,
-       count(DISTINCT v) + CASE WHEN count(*) > count(v) THEN 1 ELSE 0 END AS cardinality
-FROM ({_long_sql(NUMERIC_CLICK_COLUMNS)}) GROUP BY column_name, pos ORDER BY pos"""
+       max(v) AS max, any_value(distinct_values) AS cardinality
+FROM ({_long_sql(NUMERIC_CLICK_COLUMNS)}) JOIN ({_distinct_sql(NUMERIC_CLICK_COLUMNS)}) USING (column_name)
+GROUP BY column_name, pos ORDER BY pos"""
 
 CLICK_HISTOGRAMS_SQL = f"""
 WITH l AS (SELECT column_name, v FROM ({_long_sql(NUMERIC_CLICK_COLUMNS)}) WHERE v IS NOT NULL),

@@ -14,8 +14,7 @@ def ingest_click_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse feed lines by each file's header, write valid rows and the quarantine in one
     pass, and return the valid rows as stored."""
     lines = read_table(spark, base_dir, "click_csv_lines")
-    valid_path, _ = feed.ingest_feed(lines, run_output_dir(spark, "ingest_click_csv"))
-    return spark.read.parquet(valid_path).select(*feed.PARSED_COLUMNS)
+    return feed.valid_clicks(feed.ingest_feed(lines, run_output_dir(spark, "ingest_click_csv")))
 
 
 def quarantine_click_csv(spark: SparkSession, base_dir: str) -> DataFrame:

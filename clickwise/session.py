@@ -77,8 +77,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     With a shared checkpoint folder the rows are written once as a Parquet table there and
     read back: the plan runs a single time, the copy survives lost executors, and later
-    scans prune columns and push filters. Without one the rows are persisted in memory and
-    on local disk.
+    scans prune columns and push filters. Without one the rows of a local session are
+    persisted in memory and on disk; on a cluster that would not survive a lost executor, so
+    the setting is asked for.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
@@ -86,4 +87,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         path = f"{root.rstrip('/')}/clickwise/materialized/{uuid.uuid4().hex}"
         df.write.parquet(path)
         return spark.read.parquet(path)
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir is not set; name a folder that all machines share")
     return df.persist(StorageLevel.MEMORY_AND_DISK)

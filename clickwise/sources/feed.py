@@ -1,6 +1,6 @@
 """Raw comma-separated click feeds.
 
-``read_click_csv`` reads delivered CSV files with a declared schema (no inference pass).
+``read_click_csv`` reads delivered CSV files by their headers with declared types.
 ``classify_feed_lines`` works on landed feed lines (file name, line number, text): it binds
 each file's fields to columns by that file's header, validates every field and labels each
 line ``valid``, ``rejected`` (with a reason) or ``skipped`` (empty lines, repeated headers).
@@ -25,11 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickwise.session import cut_lineage
+
 # Code columns and the largest value of their type.
 INT_CODES = ["ip", "app", "device", "os", "channel"]
 INT_MAX = "2147483647"
 BIGINT_MAX = "9223372036854775807"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# \A and \z, as $ also matches before a final line terminator.
+TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 REQUIRED = ["ip", "click_time", "is_attributed"]
 
 PARSED_COLUMNS = ["file_name", "line_no", "click_id", "ip", "app", "device", "os", "channel",
@@ -48,35 +51,61 @@ CSV_CLICK_SCHEMA = T.StructType([
 ])
 
 
+def _file_headers(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(file, header) of every text file under ``path``: its first line, without a leading
+    byte-order mark and trailing carriage return."""
+    line = F.regexp_replace(F.regexp_replace("value", "\\A\ufeff", ""), r"\r\z", "")
+    first = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file"), line.alias("line"), F.monotonically_increasing_id().alias("at"))
+    return [tuple(r) for r in first.groupBy("file").agg(F.min_by("line", "at")).orderBy("file").collect()]
+
+
 def read_click_csv(spark: SparkSession, path: str, schema: T.StructType = CSV_CLICK_SCHEMA,
-                   mode: str = "PERMISSIVE") -> DataFrame:
-    """Read CSV click files with a header row and a declared schema."""
-    return (spark.read.schema(schema).option("header", True).option("mode", mode)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+                   optional: tuple[str, ...] = ("click_id",)) -> DataFrame:
+    """Read comma-separated click files, binding fields to columns by each file's header.
+
+    Files may order their columns differently and leave out the ``optional`` ones, which are
+    then NULL. A header that lacks another column or has an unknown one raises an error that
+    names the file. Files with the same header are read together; only headers and file names
+    reach the driver."""
+    layouts: dict[str, list[str]] = {}
+    for file, header in _file_headers(spark, path):
+        names = [n.strip() for n in header.split(",")]
+        if len(set(names)) < len(names) or set(names) - set(schema.names) \
+                or set(schema.names) - set(names) - set(optional):
+            raise ValueError(f"{file}: unknown header {header!r}")
+        layouts.setdefault(",".join(names), []).append(file)
+    whole = spark.createDataFrame([], schema)
+    for header, files in layouts.items():
+        layout = T.StructType([schema[n] for n in header.split(",")])
+        part = (spark.read.schema(layout).option("header", True)
+                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(files))
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    return whole
 
 
 def _digits_within(v: Column, max_digits: str) -> Column:
-    stripped = F.regexp_replace(v, r"^0+(?=.)", "")
+    stripped = F.regexp_replace(v, r"\A0+(?=.)", "")
     n = F.length(stripped)
-    return v.rlike(r"^[0-9]+$") & ((n < len(max_digits)) | ((n == len(max_digits)) & (stripped <= F.lit(max_digits))))
+    return v.rlike(r"\A[0-9]+\z") & ((n < len(max_digits)) | ((n == len(max_digits)) & (stripped <= F.lit(max_digits))))
 
 
 def _real_time(v: Column) -> Column:
     parsed = F.try_make_timestamp_ntz(
-        F.substring(v, 1, 4).cast("int"), F.substring(v, 6, 2).cast("int"), F.substring(v, 9, 2).cast("int"),
-        F.substring(v, 12, 2).cast("int"), F.substring(v, 15, 2).cast("int"), F.substring(v, 18, 2).cast("int"))
-    return v.rlike(TIME_PATTERN) & (F.substring(v, 18, 2).cast("int") < 60) & parsed.isNotNull()
+        F.substring(v, 1, 4).try_cast("int"), F.substring(v, 6, 2).try_cast("int"), F.substring(v, 9, 2).try_cast("int"),
+        F.substring(v, 12, 2).try_cast("int"), F.substring(v, 15, 2).try_cast("int"), F.substring(v, 18, 2).try_cast("int"))
+    return v.rlike(TIME_PATTERN) & (F.substring(v, 18, 2).try_cast("int") < 60) & parsed.isNotNull()
 
 
 def _to_time(v: Column) -> Column:
-    return F.make_timestamp_ntz(
-        F.substring(v, 1, 4).cast("int"), F.substring(v, 6, 2).cast("int"), F.substring(v, 9, 2).cast("int"),
-        F.substring(v, 12, 2).cast("int"), F.substring(v, 15, 2).cast("int"), F.substring(v, 18, 2).cast("int"))
+    return F.try_make_timestamp_ntz(
+        F.substring(v, 1, 4).try_cast("int"), F.substring(v, 6, 2).try_cast("int"), F.substring(v, 9, 2).try_cast("int"),
+        F.substring(v, 12, 2).try_cast("int"), F.substring(v, 15, 2).try_cast("int"), F.substring(v, 18, 2).try_cast("int"))
 
 
 def feed_headers(lines: DataFrame) -> DataFrame:
     """(file_name, header, names): line 1 of each file, normalised and split."""
-    header = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), "\r$", "")
+    header = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), r"\r\z", "")
     return lines.where(F.col("line_no") == 1).select(
         "file_name", header.alias("header"),
         F.transform(F.split(header, ",", -1), lambda x: F.trim(x)).alias("names"))
@@ -84,11 +113,12 @@ def feed_headers(lines: DataFrame) -> DataFrame:
 
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with ``status``, ``reason`` and the typed click columns."""
-    headers = feed_headers(lines)
+    # Stored first, so its size is known and the lines needn't be shuffled to meet it.
+    headers = cut_lineage(feed_headers(lines))
     body = lines.where(F.col("line_no") > 1).join(headers, "file_name")
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.transform(F.split(text, ",", -1),
-                         lambda f: F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1"))
+                         lambda f: F.regexp_replace(F.trim(f), r'(?s)\A"(.*)"\z', "$1"))
     body = body.withColumns({"_text": text, "_fields": fields})
 
     def field(name: str) -> Column:
@@ -126,7 +156,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
         value = F.when(valid & ~empty(c), v)
         if kind == "time":
             return F.when(valid & ~empty(c), _to_time(v))
-        return value.cast(kind)
+        return value.try_cast(kind)
 
     out = body.select(
         "file_name", "line_no", "line", "status", "reason",
@@ -158,9 +188,9 @@ def file_summary(lines: DataFrame, classified: DataFrame) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("valid", "rejected", "skipped")])
 
 
-def ingest_feed(lines: DataFrame, path: str) -> tuple[str, str]:
+def ingest_feed(lines: DataFrame, path: str) -> DataFrame:
     """Classify once and write every line under ``path`` partitioned by status, so valid
-    rows and quarantined lines land in one pass; returns the two table folders."""
-    classified_path = f"{path.rstrip('/')}/lines"
-    classify_feed_lines(lines).write.partitionBy("status").parquet(classified_path)
-    return f"{classified_path}/status=valid", f"{classified_path}/status=rejected"
+    rows and quarantined lines land in one pass; returns the table as stored."""
+    classified, folder = classify_feed_lines(lines), f"{path.rstrip('/')}/lines"
+    classified.write.partitionBy("status").parquet(folder)
+    return lines.sparkSession.read.schema(classified.schema).parquet(folder)

@@ -77,16 +77,20 @@ def read_with_row_key(spark: SparkSession, path: str, schema: T.StructType | Non
                       key_col: str = "_row_key") -> DataFrame:
     """Read a Parquet table and add a stable 64-bit key per stored record.
 
-    The key hashes the file name and the record's position in that file, so it is the same
-    on every rerun and under any split or partitioning, and exact repeats of a row still
-    get different keys. Sampling draws from it.
+    The key hashes the file's path below the table's folder, partition folders included, and
+    the record's position in that file. It is the same on every rerun, under any split and
+    wherever the table lies, and exact repeats of a row still get different keys. Sampling
+    draws from it.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(path)
     cols = df.columns
-    return df.select(
-        *cols,
-        F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias(key_col),
-    )
+    folder = f"/{path.rstrip('/').rpartition('/')[2]}/"
+    file = F.col("_metadata.file_path")
+    at = F.locate(folder, file)
+    # Of a table that is a single file, only the name is left.
+    below = F.when(at > 0, F.substring(file, at + len(folder), F.length(file))).otherwise(
+        F.col("_metadata.file_name"))
+    return df.select(*cols, F.xxhash64(below, F.col("_metadata.row_index")).alias(key_col))

@@ -122,3 +122,9 @@ def test_heavy_hitter_fold_ships_without_the_package(tmp_path):
     done = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), capture_output=True, text=True)
     assert done.returncode == 0, done.stderr
     assert done.stdout.strip() == "4"
+
+
+def test_large_whole_numbers_are_counted_apart(spark):
+    from clickwise.operators import profiling
+    ids = spark.createDataFrame([(2**62 + i,) for i in range(100)], "id long")
+    assert profiling.profile(ids, ["id"]).first().cardinality == 100

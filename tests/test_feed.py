@@ -60,3 +60,36 @@ def test_read_click_csv(spark, tmp_path):
                  "5,1,2,3,4,0,2026-03-02 10:00:00,,0\n")
     r = feed.read_click_csv(spark, str(p)).first()
     assert (r.click_id, r.channel, r.click_time, r.attributed_time) == (5, 0, dt.datetime(2026, 3, 2, 10), None)
+
+
+def test_read_click_csv_binds_by_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "ip,app,device,os,channel,click_time,attributed_time,is_attributed\n1,2,3,4,0,2026-03-02 10:00:00.25,,0\n")
+    (tmp_path / "b.csv").write_text(
+        "app,ip,os,device,channel,click_time,is_attributed,attributed_time,click_id\n2,1,4,3,0,2026-03-02 10:00:00,1,,7\n")
+    rows = sorted(feed.read_click_csv(spark, str(tmp_path)).collect(), key=lambda r: r.click_id or 0)
+    assert [(r.click_id, r.ip, r.app, r.device, r.os, r.is_attributed) for r in rows] == [
+        (None, 1, 2, 3, 4, 0), (7, 1, 2, 3, 4, 1)]
+    assert rows[0].click_time == dt.datetime(2026, 3, 2, 10, 0, 0, 250000)
+    (tmp_path / "c.csv").write_text("ip,app,device,os,channel,when,attributed_time,is_attributed\n")
+    with pytest.raises(ValueError, match="c.csv"):
+        feed.read_click_csv(spark, str(tmp_path))
+
+
+def test_odd_line_ends_are_rejected(spark):
+    # made-up feed lines that end in characters which $ would skip
+    time, names = "2026-03-02 10:00:00", "ip,app,device,os,channel,click_time,attributed_time,is_attributed"
+    body = [f"1,2,3,4,0,{time},,0\r", f"1,2,3,4,0,{time},,0\r\r", "\r\r", f"12\r,2,3,4,0,{time},,0",
+            f"12 ,2,3,4,0,{time},,0", f"1,2,3,4,0,{time}\u0085,,0"]
+    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate([names, *body])],
+                                  "file_name string, line_no long, line string")
+    got = {r.line_no: (r.status, r.reason) for r in feed.classify_feed_lines(lines).collect()}
+    assert got == {2: ("valid", None), 3: ("rejected", "bad_value"), 4: ("rejected", "field_count"),
+                   **{n: ("rejected", "bad_value") for n in (5, 6, 7)}}
+
+
+def test_feed_without_valid_lines(spark, tmp_path):
+    for rows in ([("f", 1, "ip,app"), ("f", 2, "x")], [("f", 1, "ip,app")]):
+        lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+        stored = feed.ingest_feed(lines, str(tmp_path / str(len(rows))))
+        assert feed.valid_clicks(stored).count() == 0

@@ -78,3 +78,12 @@ def test_shuffle_keeps_multiset(spark, odd_dir):
     out = rs.shuffled_clicks(spark, odd_dir)
     src = spark.read.parquet(f"{odd_dir}/ad_clicks.parquet")
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
+
+
+def test_row_keys_are_unique_in_partition_folders(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clickwise.sources.tables import read_with_row_key
+    path = str(tmp_path / "table")
+    spark.range(4000).withColumn("part", F.col("id") % 4).coalesce(1).write.partitionBy("part").parquet(path)
+    assert read_with_row_key(spark, path).select("_row_key").distinct().count() == 4000
