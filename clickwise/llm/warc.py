@@ -69,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     pages = pages.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"),
         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    digests = pages.select("id", F.sha1("html").alias("sha1"))
+    digests = cut_lineage(pages.select("id", F.sha1("html").alias("sha1")))
     first = digests.groupBy("sha1").agg(F.min("id").alias("first"))
     pages = pages.join(digests.join(first, "sha1"), "id").select("id", "url", "html", "sha1", "first")
 
