@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.session import cut_lineage
 from clickwise.functions.rates import DEFAULT_SATURATION, weighted_rate
 
 
@@ -83,10 +84,12 @@ CATEGORY_RATE_SPECS = (
 
 def fit_target_rates(df: DataFrame, specs: Sequence[RateSpec], label: str = "is_attributed",
                      saturation: float = DEFAULT_SATURATION) -> dict[RateSpec, DataFrame]:
-    """Fitted score tables, one per spec: keys, ``score`` and a ``_seen`` marker."""
+    """Fitted score tables, one per spec: keys, ``score`` and a ``_seen`` marker.
+
+    They are stored, so that a join knows their size and doesn't shuffle the log to meet them."""
     return {
-        spec: target_rate_table(df, spec.keys, label, saturation)
-        .select(*spec.keys, "score", F.lit(True).alias("_seen"))
+        spec: cut_lineage(target_rate_table(df, spec.keys, label, saturation)
+                          .select(*spec.keys, "score", F.lit(True).alias("_seen")))
         for spec in specs
     }
 
