@@ -39,18 +39,21 @@ def _text_terms(text: str) -> set[str]:
     return {t for w in set(text.split()) for t in terms_of(w)}
 
 
-def mine_lexicon(terms: list[set[str]], labels: np.ndarray) -> list[str]:
+def mine_lexicon(texts: list[str], labels: np.ndarray) -> list[str]:
     """Terms that are clearly more frequent in documents with label 1, the clearest first.
 
     A term's strength is the difference of its two frequencies in standard errors. Terms with
     less than a quarter of the greatest strength are left out, as copies of one text or chance
-    reach that much."""
-    counts = [Counter(t for s, y in zip(terms, labels) if y == c for t in s) for c in (0, 1)]
+    reach that much. Only terms that several toxic documents have are counted in the others."""
+    toxic_terms = Counter(t for text, y in zip(texts, labels) if y == 1 for t in _text_terms(text))
+    often = {t: n for t, n in toxic_terms.items() if n >= 3}
+    del toxic_terms
+    clean_terms = Counter(t for text, y in zip(texts, labels) if y == 0 for t in _text_terms(text) if t in often)
     sizes = [max(1, int((labels == c).sum())) for c in (0, 1)]
     found = []
-    for term, n in counts[1].items():
-        toxic, clean = (n + 0.5) / (sizes[1] + 1), (counts[0][term] + 0.5) / (sizes[0] + 1)
-        if n >= 3 and toxic > 8 * clean:
+    for term, n in often.items():
+        toxic, clean = (n + 0.5) / (sizes[1] + 1), (clean_terms[term] + 0.5) / (sizes[0] + 1)
+        if toxic > 8 * clean:
             found.append(((toxic - clean) / math.sqrt(toxic / sizes[1] + clean / sizes[0]), term))
     least = max((z for z, _ in found), default=0) / 4
     return [t for z, t in sorted(found, key=lambda f: (-f[0], f[1])) if z >= least][:_LEXICON]
@@ -142,10 +145,10 @@ def fit_texts(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     # Copies of a text say nothing new.
     first = dict(zip(texts, labels.tolist()))
     texts, labels = list(first), np.array(list(first.values()), np.int64)
-    terms = [_text_terms(t) for t in texts]
-    lexicon = mine_lexicon(terms, labels)
+    lexicon = mine_lexicon(texts, labels)
     if not lexicon:
         return ToxicityModel({}, -3.0)
+    terms = [_text_terms(t).intersection(lexicon) for t in texts]
     prior = min(0.2, max(0.05, float(labels.mean())))
     return ToxicityModel(*train_linear(terms, label_model(vote(terms, lexicon), labels == 0, prior), lexicon))
 
