@@ -135,9 +135,11 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
                 wanted.append((name, offset, length))
         if wanted:
             yield fetch(system, path, wanted)
-    # A large file is read by several tasks, each a stretch of it.
+    # A large file is read by several tasks, each a stretch of it. The number of tasks is given, as
+    # the index rows say nothing about the bytes behind them.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretch = (F.col("offset") / (16 * _READ_BYTES)).cast("bigint")
-    ranges = index.select("file", "offset", "length").repartition("file", stretch)
+    ranges = index.select("file", "offset", "length").repartition(tasks, "file", stretch)
     return ranges.sortWithinPartitions("file", "offset").mapInArrow(run, _RECORDS)
 
 
