@@ -167,18 +167,25 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     The range is [min, max], or value +- 0.5 when all values are equal; the last bin also
     holds the maximum. Every bin is returned, empty ones with 0 rows.
     """
-    long = numeric_long(df, cols).where(F.col("value").isNotNull())
-    rng = long.groupBy("column_name").agg(F.min("value").alias("mn"), F.max("value").alias("mx"))
-    rng = rng.select(
-        "column_name",
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"))
-    rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    b = F.least(F.floor((F.col("value") - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("int")
-    counts = long.join(rng, "column_name").groupBy("column_name", b.alias("bin")).agg(
-        F.count(F.lit(1)).alias("rows"))
-    all_bins = rng.select("column_name", "lo", "w",
-                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    # The ranges are a single row; as literals they let each task count its rows into bins
+    # before anything is shuffled.
+    values = {c: F.col(c).cast("double") for c in cols}
+    ends = df.agg(*[f(v) for v in values.values() for f in (F.min, F.max)]).first()
+    ranges = {}
+    for c, lo, hi in zip(cols, ends[::2], ends[1::2]):
+        if lo is not None:
+            lo, hi = (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
+            ranges[c] = lo, (hi - lo) / bins
+    all_bins = df.sparkSession.createDataFrame(
+        [(c, lo, w, i) for c, (lo, w) in ranges.items() for i in range(bins)],
+        "column_name string, lo double, w double, bin int")
+    if not ranges:
+        counts = all_bins.select("column_name", "bin", F.lit(0).alias("rows"))
+    else:
+        binned = df.select(*[F.when(values[c].isNotNull(), F.least(F.floor((values[c] - lo) / w), F.lit(bins - 1)))
+                             .cast("int").alias(c) for c, (lo, w) in ranges.items()])
+        counts = (binned.unpivot([], list(ranges), "column_name", "bin").where(F.col("bin").isNotNull())
+                  .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("rows")))
     return all_bins.join(counts, ["column_name", "bin"], "left").select(
         "column_name", "bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_low"),
         (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_high"),

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from clickwise.operators.dedupe import duplicate_report, keep_first
@@ -41,3 +43,15 @@ def test_keep_first_nulls_last(spark):
     df = spark.createDataFrame(rows, "id int, t int, v int")
     got = sorted(tuple(r) for r in keep_first(df, "id", ["t"]).collect())
     assert got == [(1, 10, 3), (2, 5, None)]
+
+
+def test_burst_minute_is_found(spark, tmp_path):
+    # Clicks made up for the test: address 1 has one minute of 60 clicks among quiet ones,
+    # address 2 clicks evenly, address 3 stays below the least number of clicks.
+    minutes = {1: [60] + [1] * 9, 2: [12] * 5, 3: [9] + [1] * 9}
+    rows = [(ip, datetime(2017, 11, 7, 10, minute, second)) for ip, counts in minutes.items()
+            for minute, n in enumerate(counts) for second in range(n)]
+    (spark.createDataFrame(rows, "ip int, click_time timestamp_ntz")
+     .write.parquet(str(tmp_path / "ad_clicks.parquet")))
+    got = [tuple(r) for r in cl.ip_click_bursts(spark, str(tmp_path)).collect()]
+    assert got == [(1, 69, 10, 6.9, 60, 1)]
