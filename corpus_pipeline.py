@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm import bpe, mixing, quality, repeats, simhash
-from clickwise.session import run_output_dir
+from clickwise.session import cut_lineage, run_output_dir
+
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row``, as ids may be missing or repeated. They are stored, so that
+    every later read finds the same keys."""
+    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,9 +25,14 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose SimHash fingerprints are within two bits."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=2)
-    return docs.join(groups.where("id = component").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    """The document with the smallest id of each group whose SimHash fingerprints are within two bits.
+    One without an id stays only if no other of its group has one."""
+    keyed = _with_row_keys(docs)
+    groups = simhash.near_duplicates(keyed, id_col="_row", shingle_words=3, distance=2)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = (groups.select(F.col("id").alias("_row"), "component").join(keyed.select("_row", "doc_id"), "_row")
+             .groupBy("component").agg(F.min(rank)["_row"].alias("_row")))
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, those of small sources up to 1.25 times on average."""
-    used = mixing.mix_sources(docs, mixing.word_count(F.col("text")), max_repeats=1.25)
-    return docs.join(used.select(F.col("id").alias("doc_id")), "doc_id").select(*docs.columns)
+    keyed = _with_row_keys(docs)
+    used = mixing.mix_sources(keyed, mixing.word_count(F.col("text")), id_col="_row", max_repeats=1.25)
+    return keyed.join(used.select(F.col("id").alias("_row")), "_row").select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,3 +17,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert start > good > single == cut <= mixed <= 1.3 * cut and tokens == mixed
     assert docs.where("size(token_ids) > 0").count() > 0.9 * tokens
     assert corpus_pipeline.run(spark, root).count() == tokens
+
+
+def test_rows_with_missing_or_repeated_ids(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(6)]
+    # Copies of the first text have the ids 5, none and 3; two different texts share the id 7.
+    rows = [(5, texts[0]), (None, texts[0]), (3, texts[0]), (7, texts[1]), (7, texts[2]), (None, texts[3]),
+            (None, texts[4]), (8, texts[5]), (8, texts[5])]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id bigint, text string, source string")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    wanted = [(3, texts[0]), (7, texts[1]), (7, texts[2]), (8, texts[5]), (None, texts[3]), (None, texts[4])]
+    order = lambda found: sorted(found, key=str)
+    assert order((r.doc_id, r.text) for r in single.collect()) == order(wanted)
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert order((r.doc_id, r.text) for r in mixed.collect()) == order(rows)
