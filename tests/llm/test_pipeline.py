@@ -1,6 +1,11 @@
 import os
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from clickwise.llm import mixing
+from clickwise.session import cut_lineage
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -31,3 +36,24 @@ def test_rows_with_missing_or_repeated_ids(spark):
     assert order((r.doc_id, r.text) for r in single.collect()) == order(wanted)
     mixed = corpus_pipeline.mix(spark, docs, "")
     assert order((r.doc_id, r.text) for r in mixed.collect()) == order(rows)
+
+
+def test_mix_is_written_in_its_random_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 50)
+    docs = spark.range(600).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("some words of text "), "id").alias("text"),
+        F.when(F.col("id") < 300, "web").otherwise("books").alias("source"))
+    placed = []
+    mix_sources = mixing.mix_sources
+
+    def noted(*args, **options):
+        placed.append(cut_lineage(mix_sources(*args, **options)))
+        return placed[0]
+    monkeypatch.setattr(mixing, "mix_sources", noted)
+    corpus_pipeline.mix(spark, docs, "").write.parquet(str(tmp_path / "mix"))
+    files = sorted((tmp_path / "mix").glob("*.parquet"))
+    written = [i for f in files for i in pq.read_table(f)["doc_id"].to_pylist()]
+    # Row keys rise with the ids here, so their ranks are the ids.
+    rank = {key: i for i, key in enumerate(sorted({r.id for r in placed[0].collect()}))}
+    assert written == [rank[r.id] for r in placed[0].orderBy("position").collect()]
+    assert written != sorted(written)
