@@ -113,6 +113,6 @@ def word_count(text: Column) -> Column:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A training mix of all documents in which no source is passed over more than 1.25 times."""
+    """A training mix of all documents in which no source is passed over more than four times."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return mix_sources(docs, word_count(F.col("text")), max_repeats=1.25).withColumnRenamed("id", "doc_id")
+    return mix_sources(docs, word_count(F.col("text"))).withColumnRenamed("id", "doc_id")

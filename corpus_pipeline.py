@@ -43,10 +43,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, those of small sources up to 1.25 times on average, in the order of the mix:
+    """Every document, those of small sources up to four times on average, in the order of the mix:
     the files follow each other by position, and so do the rows of each."""
     keyed = _with_row_keys(docs)
-    used = mixing.mix_sources(keyed, mixing.word_count(F.col("text")), id_col="_row", max_repeats=1.25)
+    used = mixing.mix_sources(keyed, mixing.word_count(F.col("text")), id_col="_row")
     placed = keyed.join(used.select(F.col("id").alias("_row"), F.col("position").alias("_position")), "_row")
     return placed.repartitionByRange("_position").sortWithinPartitions("_position").select(*docs.columns)
 

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickwise.llm import mixing
 
 
@@ -54,3 +55,13 @@ def test_budgets_and_passes(spark, monkeypatch, block_tokens, limits):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, source string, size int")
     assert mixing.mix_sources(docs, F.col("size")).count() == 0
+
+
+def test_small_sources_gain_weight(spark, tmp_path):
+    source = F.when(F.col("id") < 950, 0).otherwise(F.col("id") % 19 + 1).cast("string")
+    docs = spark.range(2850).select(F.col("id").alias("doc_id"), F.lit("four words of text").alias("text"),
+                                    source.alias("source"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for rows in (mixing.source_mix(spark, str(tmp_path)), corpus_pipeline.mix(spark, docs, "")):
+        used = Counter(r.source for r in rows.select("source").collect())
+        assert used["0"] == 950 and abs(sum(used.values()) / 2850 - 3) < 0.02

@@ -19,7 +19,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
         if number < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == columns
     start, good, single, cut, mixed, tokens = counts
-    assert start > good > single == cut <= mixed <= 1.3 * cut and tokens == mixed
+    assert start > good > single == cut <= mixed <= 4 * cut and tokens == mixed
+    # No source is so small that the limit of repeats binds: each gets the words of the largest.
+    words = mixing.word_count(F.col("text"))
+    before, after = (spark.read.parquet(str(tmp_path / n)).groupBy("source").agg(F.sum(words), F.max(words)).collect()
+                     for n in "23")
+    largest, longest = max(r[1] for r in before), max(r[2] for r in before)
+    assert len(after) == len(before) and all(largest - 1 <= r[1] <= largest + longest for r in after)
     assert docs.where("size(token_ids) > 0").count() > 0.9 * tokens
     assert corpus_pipeline.run(spark, root).count() == tokens
 
