@@ -1,6 +1,6 @@
 """Text quality by the votes of the nearest labelled documents.
 
-A document is described by the shapes of its words (letters, capitals, digits and symbols, with
+A document is described by its words, by their shapes (letters, capitals, digits and symbols, with
 runs shortened) and by how often a word repeats the one before. Latent semantic analysis of a
 bounded labelled sample turns these counts into short vectors. The labelled vectors are
 broadcast, each task computes the exact cosines of its documents with all of them in blocks,
@@ -24,7 +24,9 @@ from clickwise.llm.texts import byte_view
 
 #: Labelled documents that the model is fitted on and broadcasts, at most.
 SAMPLE_ROWS = 4000
-_TERMS = 1024
+_SHAPES = 1024
+_WORDS = 1024
+_TERMS = _SHAPES + _WORDS
 _RANK = 48
 _NEIGHBOURS = 25
 _BLOCK = 512
@@ -32,12 +34,14 @@ _BLOCK = 512
 # The shape of each byte: a for small letters and all beyond ASCII, A for capitals, 0 for digits.
 _SHAPE = np.array([ord("a") if b >= 128 or chr(b).islower() else ord("A") if chr(b).isupper()
                    else ord("0") if chr(b).isdigit() else b for b in range(256)], np.uint8)
+_MARKS = b".,;:!?()[]\"'"
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
-    """Counts of hashed word shapes and, in column 0, of repeated neighbours for each text."""
+    """Counts for each text: repeated neighbours in column 0, then hashed word shapes, then hashed
+    words in lower case."""
     data, offsets = byte_view(texts)
-    out, column = np.zeros((len(texts), _TERMS), np.float32), {}
+    out, column, word_column = np.zeros((len(texts), _TERMS), np.float32), {}, {}
     for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
         if a == b:
             continue
@@ -46,12 +50,19 @@ def term_counts(texts: pa.Array) -> np.ndarray:
         for term, n in Counter(shape[change].tobytes().split()).items():
             at = column.get(term)
             if at is None:
-                at = 1 + zlib.crc32(term) % (_TERMS - 1)
+                at = 1 + zlib.crc32(term) % (_SHAPES - 1)
                 if len(column) < 1 << 16:
                     column[term] = at
             out[i, at] += n
         words = data[a:b].tobytes().split()
         out[i, 0] = sum(map(eq, words, words[1:]))
+        for word, n in Counter(words).items():
+            at = word_column.get(word)
+            if at is None:
+                at = _SHAPES + zlib.crc32(word.lower().strip(_MARKS)) % _WORDS
+                if len(word_column) < 1 << 16:
+                    word_column[word] = at
+            out[i, at] += n
     return out
 
 
@@ -67,7 +78,8 @@ class NeighbourVotes:
         self.vectors, self.labels = self._project(counts), labels.astype(np.float32)
 
     def _project(self, counts: np.ndarray) -> np.ndarray:
-        share = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+        parts = counts[:, :_SHAPES], counts[:, _SHAPES:]
+        share = np.sqrt(np.hstack([p / np.maximum(p.sum(axis=1, keepdims=True), 1) for p in parts]))
         vectors = (share * self.idf) @ self.axes
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 

@@ -46,6 +46,22 @@ def test_odd_rows_and_few_labels(spark):
             assert rows[0].score == rows[1].score
 
 
+def test_poor_documents_made_of_ordinary_words(spark):
+    # Made-up texts: prose and keyword lists with words of the same shapes and no repeats.
+    rng = np.random.default_rng(3)
+    prose = "the of and we they went home because it was late in that year when rain fell on our town".split()
+    keywords = "cheap buy online best price deal shop sale free offer order now discount store brand click win".split()
+    shared = "house water green people music paper river table light window".split()
+
+    def text(own):
+        return " ".join(rng.permutation([*rng.choice(own, 12, replace=False), *rng.choice(shared, 5, replace=False)]))
+    rows = [(i, text(prose if i % 2 else keywords), i % 2) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    model = quality.fit(docs.where("doc_id < 400"))
+    scored = quality.score_quality(docs.where("doc_id >= 400"), model).collect()
+    assert np.mean([(r.score >= 0.3) == r.label for r in scored]) > 0.98
+
+
 def test_copies_of_a_voter_weigh_less_than_two_voters():
     rng = np.random.default_rng(1)
     truth = rng.random(4000) < 0.2
