@@ -32,6 +32,9 @@ _BOUNDARY = re.compile(rb"(?<=[A-Za-z0-9.,]) (?=[A-Za-z])")
 _GRAM = 16
 _CHUNK_BYTES = 512
 _KEPT_BYTES = 32 << 20
+# The split pattern can't match white space of about a million characters; longer runs than
+# this are cut out before it sees them. The class is the one that \s stands for there.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -58,12 +61,24 @@ class Codec:
                 or merged != sorted(merged) or any(re.search(r"\s", s) for s in special):
             raise ValueError(f"{path} isn't a plain byte-level BPE vocabulary")
         self._bpe = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._piece = tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self._special = tuple(special)
         self.bytes_of = {i: b for b, i in ranks.items()} | {i: s.encode() for s, i in special.items()}
         self._kept: dict[bytes, tuple[bytes, list[int], bytes]] = {}
         self._size = 0
 
     def _encode(self, raw: bytes) -> list[int]:
-        return self._bpe.encode(raw.decode(), allowed_special="all") if raw else []
+        if len(raw) < 50_000:
+            return self._bpe.encode(raw.decode(), allowed_special="all") if raw else []
+        text, ids, at = raw.decode(), [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # The last character before a word isn't part of the run: a space belongs to the word.
+            ends = space.end() == len(text) or text.startswith(self._special, space.end())
+            stop = space.end() - (not ends)
+            ids += self._bpe.encode(text[at:space.start()], allowed_special="all")
+            ids += self._piece.encode_ordinary(text[space.start():stop])
+            at = stop
+        return ids + self._bpe.encode(text[at:], allowed_special="all")
 
     def _chunk(self, raw: bytes) -> tuple[bytes, list[int], bytes] | None:
         """Left end, ids of the middle and right end of a chunk; None without a word boundary."""
@@ -95,17 +110,15 @@ class Codec:
             part, starts = part.tobytes(), (offsets[a:b + 1] - offsets[a]).tolist()
             own = np.split(cuts, np.searchsorted(cuts, starts[1:-1])) if b - a > 1 else [cuts]
             for start, stop, inner in zip(starts, starts[1:], own):
-                ids, open_end, at = [], b"", start
+                ids, open_from, at = [], start, start
                 for cut in [*inner.tolist(), stop]:
                     chunk = self._chunk(part[at:cut]) if cut > at else None
-                    if chunk is None:
-                        open_end += part[at:cut]
-                    else:
-                        ids += self._encode(open_end + chunk[0])
+                    if chunk is not None:
+                        ids += self._encode(part[open_from:at + len(chunk[0])])
                         ids += chunk[1]
-                        open_end = chunk[2]
+                        open_from = cut - len(chunk[2])
                     at = cut
-                ids += self._encode(open_end)
+                ids += self._encode(part[open_from:stop])
                 yield ids
 
     def decode(self, ids: list[int]) -> str:
@@ -114,8 +127,8 @@ class Codec:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
-    """The documents with ``token_ids`` in place of their text. The vocabulary file must be
-    readable under the same path on all machines."""
+    """The documents with ``token_ids`` in place of their text; a null text is an empty one. The
+    vocabulary file must be readable under the same path on all machines."""
     kept = [c for c in docs.columns if c not in (text_col, "token_ids")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +142,25 @@ def encode_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -
     return docs.select(*kept, text_col).mapInArrow(run, schema)
 
 
+def decode_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """The documents with their text in place of ``token_ids``; without ids the text is empty."""
+    kept = [c for c in docs.columns if c not in (text_col, "token_ids")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(vocabulary)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                some = batch.slice(at, 1000)
+                texts = pa.array([codec.decode(ids or []) for ids in some.column(len(kept)).to_pylist()], pa.string())
+                yield pa.record_batch([*some.columns[:-1], texts], [*kept, text_col])
+    schema = docs.select(*kept).schema.add(text_col, T.StringType())
+    return docs.select(*kept, "token_ids").mapInArrow(run, schema)
+
+
 def round_trip(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode and decode every text: its id, the number of tokens, and SHA-256 digests of the
-    ids (decimal, joined by commas) and of the decoded text."""
+    ids (decimal, joined by commas) and of the decoded text. A null text is an empty one; each row
+    gives a row, also where ids repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary)
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()

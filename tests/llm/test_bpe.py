@@ -34,6 +34,23 @@ def test_equals_the_tokenizers_library(reference):
         assert codec.decode(ids) == reference.decode(ids, skip_special_tokens=False) == (text or "")
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", "\u3000", " \n"])
+def test_very_long_white_space(reference, space):
+    run = space * (2_000_000 // len(space))
+    texts = [run, "one" + run + "word", run + "<|endoftext|>", "a" + run[:60_000] + ".b" + run[:70_001] + " c", run[:50_000] + "x"]
+    codec = bpe.Codec(bpe.byte_bpe_vocabulary())
+    for text, ids in zip(texts, codec.encode_batch(pa.array(texts)), strict=True):
+        assert ids == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_decoding_restores_the_documents(spark):
+    rows = [(i, t, i % 3) for i, t in enumerate(made_up_texts()[:60])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source int")
+    path = bpe.byte_bpe_vocabulary()
+    decoded = bpe.decode_documents(bpe.encode_documents(docs, path), path)
+    assert sorted((r.doc_id, r.text, r.source) for r in decoded.collect()) == [(i, t or "", s) for i, t, s in rows]
+
+
 def test_digests_and_ids(spark, reference):
     rows = [(i, t, "kept") for i, t in enumerate(made_up_texts()[:40])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, token_ids string")
