@@ -80,6 +80,12 @@ class Codec:
             at = stop
         return ids + self._bpe.encode(text[at:], allowed_special="all")
 
+    def encode_array(self, text: str) -> np.ndarray:
+        """Token ids of one text as unsigned 32-bit numbers, encoded as a whole."""
+        if len(text) < 50_000:
+            return self._bpe.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._encode(text.encode()), np.uint32)
+
     def _chunk(self, raw: bytes) -> tuple[bytes, list[int], bytes] | None:
         """Left end, ids of the middle and right end of a chunk; None without a word boundary."""
         known = self._kept.get(raw)
