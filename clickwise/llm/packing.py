@@ -58,21 +58,20 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tupl
     Starts with sequences of one size and exchanges a configuration for a better one while there
     is any. Every state on the way is a valid answer, so the number of exchanges may be limited."""
     held = np.diag((capacity // sizes).astype(float))
-    inverse = np.diag(1 / held.diagonal())
-    for turn in range(1, _EXCHANGES):
+    inverse, uses = np.diag(1 / held.diagonal()), demand / held.diagonal()
+    for _ in range(_EXCHANGES):
         new = fullest(sizes, inverse.sum(axis=0), capacity)
-        change = inverse @ new
+        change = (inverse * new).sum(axis=1)
         if change.sum() <= 1 + 1e-7:
             break
-        uses = np.maximum(inverse @ demand, 0)
-        out = np.where(change > 1e-9, uses / np.where(change > 1e-9, change, 1), np.inf).argmin()
+        gains = change > 1e-7
+        out = np.where(gains, np.maximum(uses, 0) / np.where(gains, change, 1), np.inf).argmin()
         held[:, out] = new
         row = inverse[out] / change[out]
         inverse -= np.outer(change, row)
         inverse[out] = row
-        if turn % 200 == 0:
-            inverse = np.linalg.inv(held)
-    return held.T, np.linalg.solve(held, demand)
+        uses = (inverse * demand).sum(axis=1)
+    return held.T, uses
 
 
 def equal_groups(counts: np.ndarray, shortest: int, groups: int) -> list[list[tuple[int, int]]]:
