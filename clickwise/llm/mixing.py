@@ -53,19 +53,10 @@ def find_exponent(totals: DataFrame, passes: float | None, max_repeats: float |
     return high
 
 
-def mix_sources(docs: DataFrame, tokens: Column, id_col: str = "doc_id", source_col: str = "source",
-                budget: int | None = None, max_repeats: float | None = 4.0, entropy: float | None = None,
-                seed: int = 7) -> DataFrame:
-    """(id, source, epoch, position): each use of a document in the mix, and a random rank that
-    brings blocks of all sources in turn.
-
-    ``tokens`` gives a document's size and ``budget`` that of the mix; by default it is just large
-    enough to use every document. Without a limit all sources weigh the same. A null source is a source. One without tokens
-    is used once. A source is overspent by less than one document, and never underspent.
-    """
-    sizes = cut_lineage(docs.select(
-        F.col(id_col).cast("bigint").alias("id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(tokens, F.lit(0)).cast("bigint").alias("tokens")))
+def _plan(sizes: DataFrame, budget: int | None, max_repeats: float | None, entropy: float | None,
+          seed: int) -> DataFrame:
+    """Per source: ``full`` passes over its ``blocks``, and the ``last`` document in the order of
+    the pass after them that the rest of its budget still pays for (null: none)."""
     totals = cut_lineage(sizes.groupBy("source").agg(F.sum("tokens").alias("total")))
     whole = totals.agg(F.sum("total")).first()[0] or 0
     shares = totals.where("total > 0").select((F.col("total") / float(whole or 1)).alias("share"))
@@ -73,7 +64,6 @@ def mix_sources(docs: DataFrame, tokens: Column, id_col: str = "doc_id", source_
     exponent = find_exponent(shares, passes, max_repeats, entropy) if whole else 1.0
     power, _, _, least = _figures(shares, [exponent])[0] if whole else (1.0, 0.0, 1.0, 1.0)
 
-    # How often each source is passed over, and the tokens left for its last pass.
     share = F.col("total") / F.lit(float(max(whole, 1)))
     uses = F.pow(share, F.lit(exponent - 1)) / F.lit(power) * F.lit(passes or 1 / least)
     full = F.when(F.col("total") > 0, F.floor(uses + 1e-9)).otherwise(1).cast("int")
@@ -81,30 +71,63 @@ def mix_sources(docs: DataFrame, tokens: Column, id_col: str = "doc_id", source_
         F.col("source").alias("_source"), F.greatest(F.lit(1), F.ceil(F.col("total") / BLOCK_TOKENS)).alias("blocks"),
         full.alias("full"), F.when(F.col("total") > 0, F.round((uses - full) * F.col("total")).cast("bigint"))
         .otherwise(0).alias("rest"))
-    placed = (sizes.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("blocks"))))
-
-    # The last pass takes blocks in their order while the rest lasts, and part of the next one.
-    turn = F.xxhash64(F.lit(seed), "full", "source", "block")
-    inner = F.xxhash64(F.lit(seed), "full", "id")
-    blocks = placed.groupBy("source", "block", "full", "rest").agg(F.sum("tokens").alias("size"))
-    before = Window.partitionBy("source").orderBy(turn, "block").rowsBetween(Window.unboundedPreceding, -1)
-    left = (F.col("rest") - F.coalesce(F.sum("size").over(before), F.lit(0))).alias("left")
-    blocks = cut_lineage(blocks.select("source", "block", "size", left).where("left > 0"))
-    last = placed.join(blocks.withColumnsRenamed({"source": "_source", "block": "_block"}),
-                       F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
-    taken = last.where("size <= left").select("id", "source", "block", F.col("full").alias("epoch"))
-    within = (Window.partitionBy("source", "block").orderBy(inner, "id")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    part = (last.where("size > left").withColumn("before", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
-            .where("before < left").select("id", "source", "block", F.col("full").alias("epoch")))
-    passes_done = placed.where("full > 0").select(
-        "id", "source", "block", F.explode(F.sequence(F.lit(0), F.col("full") - 1)).alias("epoch"))
+
+    # The last pass takes blocks in their order while the rest lasts; only documents of the block
+    # in which it runs out are ordered one by one.
+    placed = _placed(sizes, plan, seed)
+    blocks = placed.groupBy("source", "full", "turn", "rest").agg(F.sum("tokens").alias("size"))
+    before = Window.partitionBy("source").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    reached = (blocks.withColumn("left", F.col("rest") - F.coalesce(F.sum("size").over(before), F.lit(0)))
+               .where("left > 0").groupBy("source").agg(F.max(F.struct("turn", "left")).alias("end"))
+               .select(F.col("source").alias("_reached"), "end.*").withColumnRenamed("turn", "_turn"))
+    within = Window.partitionBy("source").orderBy("inner").rowsBetween(Window.unboundedPreceding, -1)
+    last = (placed.join(cut_lineage(reached), F.col("source").eqNullSafe(F.col("_reached"))
+                        & (F.col("turn") == F.col("_turn")))
+            .withColumn("before", F.coalesce(F.sum("tokens").over(within), F.lit(0))).where("before < left")
+            .groupBy("source").agg(F.max(F.struct("turn", "inner")).alias("last"))
+            .withColumnRenamed("source", "_last"))
+    return cut_lineage(plan.join(last, F.col("_source").eqNullSafe(F.col("_last")), "left").drop("_last"))
+
+
+def _placed(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Rows with the plan of their source, their block, and the places of the block (``turn``) and of
+    the row within it (``inner``) in the source's last pass."""
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+            .withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("blocks")))
+            .withColumn("turn", F.struct(F.xxhash64(F.lit(seed), "full", "source", "block").alias("hash"), "block"))
+            .withColumn("inner", F.struct(F.xxhash64(F.lit(seed), "full", "id").alias("hash"), "id")))
+
+
+def mix_documents(docs: DataFrame, tokens: Column, id: Column, source: Column, budget: int | None = None,
+                  max_repeats: float | None = 4.0, entropy: float | None = None, seed: int = 7) -> DataFrame:
+    """(doc, id, source, epoch, position): each use of a document in the mix, the whole row in ``doc``,
+    and a random rank that brings blocks of all sources in turn.
+
+    ``tokens`` gives a document's size and ``budget`` that of the mix; by default it is just large
+    enough to use every document. Without a limit all sources weigh the same. A null source is a
+    source. One without tokens is used once. A source is overspent by less than one document, and
+    never underspent. Rows of a source that share an id are used alike. An empty table gives no rows.
+
+    Only ids, sources and sizes are sorted and joined to work out the plan of each source. Whole rows
+    then meet nothing but that plan, so they aren't shuffled.
+    """
+    id, source = id.cast("bigint").alias("id"), source.cast("string").alias("source")
+    sizes = cut_lineage(docs.select(id, source, F.coalesce(tokens, F.lit(0)).cast("bigint").alias("tokens")))
+    plan = _plan(sizes, budget, max_repeats, entropy, seed)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), id, source)
+    again = F.coalesce(F.struct("turn", "inner") <= F.col("last"), F.lit(False)).cast("int")
+    used = (_placed(rows, plan, seed).withColumn("uses", F.col("full") + again).where("uses > 0")
+            .select("doc", "id", "source", "block", F.explode(F.sequence(F.lit(0), F.col("uses") - 1)).alias("epoch")))
     # Blocks come in random order; documents of a block stay together, shuffled.
     rank = F.shiftleft(F.xxhash64(F.lit(seed), "epoch", "source", "block"), 24).bitwiseOR(
         F.xxhash64(F.lit(seed), "epoch", "id").bitwiseAND(F.lit((1 << 24) - 1)))
-    return passes_done.unionByName(taken).unionByName(part).select(
-        "id", "source", "epoch", rank.alias("position"))
+    return used.select("doc", "id", "source", "epoch", rank.alias("position"))
+
+
+def mix_sources(docs: DataFrame, tokens: Column, id_col: str = "doc_id", source_col: str = "source",
+                **limits) -> DataFrame:
+    """(id, source, epoch, position) of ``mix_documents``, without the rows themselves."""
+    return mix_documents(docs, tokens, F.col(id_col), F.col(source_col), **limits).drop("doc")
 
 
 def word_count(text: Column) -> Column:
