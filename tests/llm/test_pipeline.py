@@ -44,22 +44,36 @@ def test_rows_with_missing_or_repeated_ids(spark):
     assert order((r.doc_id, r.text) for r in mixed.collect()) == order(rows)
 
 
+def test_missing_ids_and_clashing_columns(spark, tmp_path):
+    passage = " ".join(f"shared{i}" for i in range(20))
+    rows = [(None, f"{passage} first", "web", "a", 1), (None, f"{passage} second", "web", "b", 2),
+            (4, f"own words only {passage}", "web", "c", 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, kept string, position int")
+    docs.write.parquet(str(tmp_path / "docs"))
+    for given in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        cut = corpus_pipeline.cut_repeated_passages(spark, given, "")
+        found = {r.kept: r for r in cut.collect()}
+        assert cut.columns == docs.columns and {k: r.position for k, r in found.items()} == {"a": 1, "b": 2, "c": 3}
+        assert sorted(passage in r.text for r in found.values()) == [False, False, True]
+        assert passage not in found["c"].text and found["c"].text.startswith("own words only")
+        mixed = corpus_pipeline.mix(spark, given, "")
+        assert mixed.columns == docs.columns and sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
+
+
 def test_mix_is_written_in_its_random_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_TOKENS", 50)
     docs = spark.range(600).select(
         F.col("id").alias("doc_id"), F.concat(F.lit("some words of text "), "id").alias("text"),
         F.when(F.col("id") < 300, "web").otherwise("books").alias("source"))
     placed = []
-    mix_sources = mixing.mix_sources
+    mix_documents = mixing.mix_documents
 
     def noted(*args, **options):
-        placed.append(cut_lineage(mix_sources(*args, **options)))
+        placed.append(cut_lineage(mix_documents(*args, **options)))
         return placed[0]
-    monkeypatch.setattr(mixing, "mix_sources", noted)
+    monkeypatch.setattr(mixing, "mix_documents", noted)
     corpus_pipeline.mix(spark, docs, "").write.parquet(str(tmp_path / "mix"))
     files = sorted((tmp_path / "mix").glob("*.parquet"))
     written = [i for f in files for i in pq.read_table(f)["doc_id"].to_pylist()]
-    # Row keys rise with the ids here, so their ranks are the ids.
-    rank = {key: i for i, key in enumerate(sorted({r.id for r in placed[0].collect()}))}
-    assert written == [rank[r.id] for r in placed[0].orderBy("position").collect()]
+    assert written == [r.doc.doc_id for r in placed[0].orderBy("position").collect()]
     assert written != sorted(written)
