@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.operators.past_rates import attach_past_rates
 from clickwise.operators.target_encoding import (
     CATEGORY_RATE_SPECS, attach_target_rates, fit_target_rates, load_rate_tables, save_rate_tables,
     target_rate_features as attach_own_rates, target_rate_table,
@@ -94,6 +95,14 @@ def requests_target_rate_features(spark: SparkSession, base_dir: str) -> DataFra
     return encoded.select("click_id", *[s.output for s in CATEGORY_RATE_SPECS])
 
 
+def past_target_rate_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every click with the scores of its app, device, os and channel as known when its day began:
+    labels of earlier days alone, and only installs reported by then."""
+    clicks = read_table(spark, base_dir, "ad_clicks").select(
+        "click_id", "app", "device", "os", "channel", "click_time", "attributed_time", "is_attributed")
+    return attach_past_rates(clicks).select("click_id", *[s.output for s in CATEGORY_RATE_SPECS])
+
+
 def _score_sql(n: str, s: str) -> str:
     return (f"CASE WHEN {n} > 0 THEN ({s}::DOUBLE / {n}) * "
             f"least(1.0, ln({n}) / ln(100000)) END")
@@ -159,3 +168,22 @@ LEFT JOIN {_request_rate_sql('device')} d ON r.device = d.device
 LEFT JOIN {_request_rate_sql('os')} o ON r.os = o.os
 LEFT JOIN {_request_rate_sql('channel')} ch ON r.channel = ch.channel
 """
+
+
+def _past_rate_sql(key: str) -> str:
+    return f"""(
+  SELECT k.{key}, k.day, coalesce({_score_sql("count(c.is_attributed)", "count(*) FILTER (WHERE c.is_attributed = 1 AND c.attributed_time < k.day)")}, 0) AS score
+  FROM (SELECT DISTINCT {key}, click_time::DATE AS day FROM ad_clicks
+        WHERE {key} IS NOT NULL AND click_time IS NOT NULL) k
+  LEFT JOIN ad_clicks c ON c.{key} = k.{key} AND c.click_time < k.day GROUP BY k.{key}, k.day)"""
+
+
+# Each day's scores from the clicks before that day, installs counted once they were attributed.
+PAST_TARGET_RATE_FEATURES_SQL = f"""
+SELECT c.click_id, a.score AS cond_app, d.score AS cond_device, o.score AS cond_os, ch.score AS cond_channel
+FROM ad_clicks c
+LEFT JOIN {_past_rate_sql('app')} a ON c.app = a.app AND c.click_time::DATE = a.day
+LEFT JOIN {_past_rate_sql('device')} d ON c.device = d.device AND c.click_time::DATE = d.day
+LEFT JOIN {_past_rate_sql('os')} o ON c.os = o.os AND c.click_time::DATE = o.day
+LEFT JOIN {_past_rate_sql('channel')} ch ON c.channel = ch.channel AND c.click_time::DATE = ch.day
+"""

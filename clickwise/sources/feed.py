@@ -21,6 +21,8 @@ Rules:
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +59,9 @@ def _file_headers(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     line = F.regexp_replace(F.regexp_replace("value", "\\A\ufeff", ""), r"\r\z", "")
     first = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).select(
         F.col("_metadata.file_path").alias("file"), line.alias("line"), F.monotonically_increasing_id().alias("at"))
-    return [tuple(r) for r in first.groupBy("file").agg(F.min_by("line", "at")).orderBy("file").collect()]
+    # File paths come in URI form; readers take them as they are.
+    return [(unquote(file), header)
+            for file, header in first.groupBy("file").agg(F.min_by("line", "at")).orderBy("file").collect()]
 
 
 def read_click_csv(spark: SparkSession, path: str, schema: T.StructType = CSV_CLICK_SCHEMA,

@@ -88,7 +88,8 @@ def read_with_row_key(spark: SparkSession, path: str, schema: T.StructType | Non
     df = reader.parquet(path)
     cols = df.columns
     folder = f"/{path.rstrip('/').rpartition('/')[2]}/"
-    file = F.col("_metadata.file_path")
+    # Spark reports paths in URI form, in which spaces and the like are escaped but a plus is itself.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     at = F.locate(folder, file)
     # Of a table that is a single file, only the name is left.
     below = F.when(at > 0, F.substring(file, at + len(folder), F.length(file))).otherwise(

@@ -76,6 +76,14 @@ def test_read_click_csv_binds_by_header(spark, tmp_path):
         feed.read_click_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("folder", ["with space", "50% + more", "größe"])
+def test_read_click_csv_from_folders_with_odd_names(spark, tmp_path, folder):
+    (tmp_path / folder).mkdir()
+    header = "ip,app,device,os,channel,click_time,attributed_time,is_attributed\n"
+    (tmp_path / folder / "a b.csv").write_text(header + "1,2,3,4,0,2026-03-02 10:00:00,,0\n")
+    assert feed.read_click_csv(spark, str(tmp_path / folder)).first().app == 2
+
+
 def test_odd_line_ends_are_rejected(spark):
     # made-up feed lines that end in characters which $ would skip
     time, names = "2026-03-02 10:00:00", "ip,app,device,os,channel,click_time,attributed_time,is_attributed"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickwise.operators import sampling
 from clickwise.plans import resampling as rs
+from clickwise.sources.tables import read_with_row_key
 from tests.oracle import duck
 
 
@@ -34,6 +35,14 @@ def test_sample_ignores_partitioning(spark, sf_mid):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["clicks", "ad clicks", "50% + more", "größe"])
+def test_row_keys_of_partitioned_tables(spark, tmp_path, folder):
+    path = str(tmp_path / folder)
+    spark.range(400).withColumn("part", F.col("id") % 4).coalesce(1).write.partitionBy("part").parquet(path)
+    keyed = read_with_row_key(spark, path)
+    assert keyed.select("_row_key").distinct().count() == 400
+
+
 def test_poisson_sample_bounds(spark, sf_mid):
     r = duck("SELECT count(*) n FROM ad_clicks", sf_mid).n[0]
     f = 0.05
