@@ -3,10 +3,10 @@ ROC AUC, ROC points, threshold sweeps and calibration bands, all grouped (for ex
 model run) and all computed on the executors.
 
 Ranking metrics first collapse rows to one row per (group, score) with positive and negative
-counts, materialised once because both the range and the running totals read them. Running
-totals over scores are then computed without a single-task window: scores are cut into
-equal-width range buckets per group, bucket totals (a small table) give each bucket's
-offset, and only the rows of one bucket are ordered together.
+counts. Running totals over scores are then computed without a single-task window: those rows are
+dealt to ranges of group and score that hold about equally many of them, however the scores are
+spread; range totals (a small table) give each range's offset, and only the rows of one range
+are ordered together.
 """
 
 from __future__ import annotations
@@ -75,30 +75,36 @@ def score_counts(df: DataFrame, group_cols: Sequence[str], score: str, label: st
         F.count(F.when(F.col(label) == 0, 1)).alias("neg"))
 
 
-def cumulative_from_top(counts: DataFrame, group_cols: Sequence[str], buckets: int = 1024) -> DataFrame:
+def score_ranges(counts: DataFrame, group_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Add ``_b``, the number of each row's range of group and score, higher for higher scores.
+
+    The ranges hold about equally many rows. They are stored, as sampling may cut them elsewhere
+    when they are computed again. By default there are as many as shuffle partitions."""
+    order = [*group_cols, "score"]
+    dealt = counts.repartitionByRange(*([buckets, *order] if buckets else order))
+    return cut_lineage(dealt.withColumn("_b", F.spark_partition_id()))
+
+
+def cumulative_from_top(counts: DataFrame, group_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Add ``pos_ge``/``neg_ge`` (counts at or above each score) and group totals P, N."""
     g = list(group_cols)
-    counts = cut_lineage(counts)
-    rng = counts.groupBy(*g).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"),
-                                 F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    span = F.col("_hi") - F.col("_lo")
-    b = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("score") - F.col("_lo")) / span * buckets), F.lit(buckets - 1))).cast("int")
-    withb = (counts.join(rng, g) if g else counts.join(rng)).withColumn("_b", b)
-    totals = withb.groupBy(*g, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    above = Window.partitionBy(*g).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*g, "_b", F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_pa"),
+    dealt = score_ranges(counts, g, buckets)
+    totals = dealt.groupBy(*g, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+    group = Window.partitionBy(*g)
+    above = group.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*g, "_b", F.sum("_bp").over(group).alias("P"), F.sum("_bn").over(group).alias("N"),
+                           F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_pa"),
                            F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_na"))
     local = Window.partitionBy(*g, "_b").orderBy(F.desc("score")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = withb.join(totals, [*g, "_b"]).select(
+    out = dealt.join(totals, [*g, "_b"]).select(
         *g, "score", "pos", "neg", "P", "N",
         (F.col("_pa") + F.sum("pos").over(local)).alias("pos_ge"),
         (F.col("_na") + F.sum("neg").over(local)).alias("neg_ge"))
     return out
 
 
-def auc_from_counts(counts: DataFrame, group_cols: Sequence[str], buckets: int = 1024) -> DataFrame:
+def auc_from_counts(counts: DataFrame, group_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Exact AUC per group from per-score counts: P(positive outscores negative), ties 1/2."""
     cum = cumulative_from_top(counts, group_cols, buckets)
     pairs = F.col("pos") * (F.col("N") - F.col("neg_ge")) + F.col("pos") * F.col("neg") * 0.5

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.calendar import CALENDAR_COLUMNS, calendar_parts
+from clickwise.operators.assembling import assemble_block
 from clickwise.operators.group_stats import RECIPE_STAT_COLUMNS, RECIPE_STAT_SPECS, partitioned_group_statistics
 from clickwise.operators.scaling import min_max_scale
-from clickwise.operators.target_encoding import all_present
+from clickwise.operators.target_encoding import CATEGORY_RATE_SPECS, all_present, target_rate_features
 from clickwise.sources.tables import read_table
 
 
@@ -47,6 +48,23 @@ def click_group_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return partitioned_group_statistics(clicks, RECIPE_STAT_SPECS, "ip").select("click_id", *RECIPE_STAT_COLUMNS)
 
 
+def assemble_click_features(spark: SparkSession, base_dir: str, dates: str = "skip", scores: str = "skip",
+                            statistics: str = "error") -> DataFrame:
+    """Every labelled click with its calendar parts, target scores and group statistics as arrays.
+
+    Each block is computed over the rows that the blocks before it kept. ``dates``, ``scores`` and
+    ``statistics`` say what happens to a row that lacks a value in that block: 'skip' leaves it out,
+    'keep' puts NaN there and 'error' fails the job."""
+    clicks = read_table(spark, base_dir, "ad_clicks").where(F.col("is_attributed").isin(0, 1)).select(
+        "click_id", "is_attributed", "ip", "app", "device", "os", "channel", *[
+            e.alias(n) for n, e in calendar_parts("click_time").items()])
+    dated = assemble_block(clicks, CALENDAR_COLUMNS, "dt_cols", dates)
+    rated = assemble_block(target_rate_features(dated), [s.output for s in CATEGORY_RATE_SPECS], "cond_cols", scores)
+    counted = partitioned_group_statistics(rated, RECIPE_STAT_SPECS, "ip")
+    return assemble_block(counted, RECIPE_STAT_COLUMNS, "st_cols", statistics).select(
+        "click_id", "is_attributed", "dt_cols", "cond_cols", "st_cols")
+
+
 def ip_app_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per address and app: clicks, non-NULL channel count and distinct OS count."""
     c = _clicks_with_day_hour(spark, base_dir)

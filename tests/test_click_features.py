@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickwise.functions.calendar import calendar_parts
 from clickwise.operators.group_stats import StatSpec, group_statistics
@@ -73,6 +74,34 @@ def test_min_max(spark):
         fit_min_max(df.where("a > 10"), ["a"])
 
 
+def test_assembled_blocks_match_their_columns(spark, odd_dir):
+    rows = {}
+    got = cf.assemble_click_features(spark, odd_dir)
+    assert [t for _, t in got.dtypes] == ["bigint", "int", *["array<double>"] * 3]
+    for r in got.collect():
+        rows[r.click_id] = r
+        assert (len(r.dt_cols), len(r.cond_cols), len(r.st_cols)) == (7, 4, 18)
+    dates = {r[0]: list(map(float, r[1:])) for r in cf.click_calendar_features(spark, odd_dir).collect() if r.dt_day}
+    assert rows and all(r.dt_cols == dates[i] for i, r in rows.items())
+    complete = spark.read.parquet(f"{odd_dir}/ad_clicks.parquet").dropna(
+        subset=["is_attributed", "click_time", "app", "device", "os", "channel"])
+    assert got.count() == complete.count()
+
+
+def test_missing_values_per_block(spark, odd_dir):
+    clicks = spark.read.parquet(f"{odd_dir}/ad_clicks.parquet").where("is_attributed IS NOT NULL")
+    kept = cf.assemble_click_features(spark, odd_dir, "keep", "keep", "keep")
+    assert kept.count() == clicks.count()
+    for column, block in (("click_time", "dt_cols"), ("channel", "cond_cols"), ("channel", "st_cols")):
+        assert kept.where(F.exists(block, F.isnan)).count() >= clicks.where(F.col(column).isNull()).count() > 0
+    # Rows without a category have no score and, once kept, no statistic either.
+    for modes, name in ((("error",), "dt_day"), (("skip", "error"), "cond_"), (("skip", "keep"), "st_cols")):
+        with pytest.raises(Exception, match=name):
+            cf.assemble_click_features(spark, odd_dir, *modes).collect()
+    with pytest.raises(ValueError, match="drop"):
+        cf.assemble_click_features(spark, odd_dir, "drop")
+
+
 def test_partitioned_statistics_equal_joined(spark, sf_mid, odd_dir):
     from clickwise.operators.group_stats import RECIPE_STAT_SPECS, partitioned_group_statistics
     from pyspark.sql import functions as F

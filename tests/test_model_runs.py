@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from clickwise.operators import metrics as m
 from clickwise.plans import model_runs as mr
@@ -60,3 +61,19 @@ def test_binned_auc_close(spark, sf_mid):
     assert exact.keys() == approx.keys()
     for k in exact:
         assert abs(exact[k] - approx[k]) <= 0.005
+
+
+def test_score_ranges_are_balanced(spark):
+    # Nearly all scores lie in a thousandth of the range, as those of a rare class do.
+    rows = spark.range(4000).select(F.lit("a").alias("run_id"), F.when(F.col("id") < 3900, F.col("id") / 4e6).otherwise(
+        F.col("id") / 4000).alias("score"), (F.col("id") % 7 == 0).cast("int").alias("label"))
+    counts = m.score_counts(rows, ["run_id"], "score", "label")
+    ranges = m.score_ranges(counts, ["run_id"], 16)
+    sizes = [r["count"] for r in ranges.groupBy("_b").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 2 * 4000 / 16
+    scored = [(r.score, r.label) for r in rows.collect()]
+    positive, negative = ([s for s, label in scored if label == x] for x in (1, 0))
+    wins = sum((p > n) + (p == n) / 2 for p in positive for n in negative)
+    for number in (None, 1, 16):
+        assert m.auc_from_counts(counts, ["run_id"], number).first().auc == pytest.approx(
+            wins / len(positive) / len(negative))
