@@ -37,9 +37,12 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """Filesystem and path of a folder URI; a plain path is a local one."""
-    if ":" not in folder.split("/")[0]:
-        return fs.LocalFileSystem(), folder
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+    return fs.FileSystem.from_uri(_uri(folder)) if ":" in folder.split("/")[0] else (fs.LocalFileSystem(), folder)
+
+
+def _uri(folder: str) -> str:
+    """The URI as pyarrow knows it: Spark writes file:/ with one slash and often calls S3 s3a."""
+    return re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", folder))
 
 
 def _record(page: int, url: str | None, payload: bytes, digest: str, first: int, date: str) -> bytes:
@@ -65,13 +68,17 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """Write a record per page to new files in ``folder`` and return the stored index.
 
     Of pages with equal payloads that with the smallest id holds the payload. A null page text
-    is an empty payload; ids are whole numbers, and rows without one are left out."""
+    is an empty payload; ids are whole numbers, and rows without one are left out. Rows that share an
+    id get a record each; if their payloads are equal too, all of them hold it or refer to the same page."""
     pages = pages.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"),
         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    digests = cut_lineage(pages.select("id", F.sha1("html").alias("sha1")))
+    pages = pages.withColumn("sha1", F.sha1("html"))
+    digests = cut_lineage(pages.select("id", "sha1"))
     first = digests.groupBy("sha1").agg(F.min("id").alias("first"))
-    pages = pages.join(digests.join(first, "sha1"), "id").select("id", "url", "html", "sha1", "first")
+    # The id is part of the key, so pages with a very common payload don't meet in one task.
+    pages = pages.join(digests.distinct().join(first, "sha1"), ["id", "sha1"]).select(
+        "id", "url", "html", "sha1", "first")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)

@@ -9,6 +9,7 @@ kept positions tell where it is.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,20 @@ def winnow(texts: pa.Array, gram: int = GRAM, window: int = WINDOW) -> tuple[np.
     return rows, positions, hashes >> np.uint64(32)
 
 
+def keep_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", gram: int = GRAM,
+                      window: int = WINDOW) -> DataFrame:
+    """(id, position, hash) of every kept gram; positions are byte offsets in the UTF-8 text.
+
+    Documents that share ``gram + window - 1`` bytes share a hash, at positions within the shared
+    passage. Empty and null texts keep nothing, and rows with the same id aren't told apart."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, positions, hashes = winnow(batch.column(1), gram, window)
+            yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(positions, pa.int64()),
+                                   pa.array(hashes.astype(np.int64), pa.int64())], ["id", "position", "hash"])
+    return docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(run, "id bigint, position bigint, hash bigint")
+
+
 def likeness(keys: np.ndarray, others: np.ndarray, rows: int) -> np.ndarray:
     """Jaccard likeness of two fingerprint sets for each row; keys hold the row above a hash of
     32 bits. Two empty fingerprints are alike."""
@@ -84,7 +99,7 @@ def _compare(id_col: str, text_col: str):
         table = table.filter(home)
         texts = [t or "" for t in table[text_col].to_pylist()]
         n = len(texts)
-        follower = [guest[0] or "" if guest else texts[-1], *texts] if n else []
+        follower = [guest[-1] or "" if guest else texts[-1], *texts] if n else []
         halves = [len(t) // 2 for t in texts]
         edited = [t[:len(t) - h] + f[:h] for t, f, h in zip(texts, follower, halves)]
         rows, _, hashes = winnow(pa.array([*follower[:1], *texts], pa.large_string()))

@@ -30,6 +30,20 @@ def test_round_trip(spark):
         assert b"WARC-Type: response" in gzip.decompress(file.read())
 
 
+def test_repeated_page_ids(spark):
+    rows = [(3, "a"), (3, "b"), (3, "b"), (5, "b"), (6, "a"), (None, "b")]
+    pages = spark.createDataFrame([(i, None, t) for i, t in rows], "page_id bigint, url string, html string")
+    folder = run_output_dir(spark, "test-archives")
+    got = warc.read_records(warc.write_archives(pages, folder), folder).collect()
+    assert sorted((r.id, r.record_type, r.payload or b"") for r in got) == [
+        (3, "response", b"a"), (3, "response", b"b"), (3, "response", b"b"), (5, "revisit", b""), (6, "revisit", b"")]
+
+
+def test_folder_names_of_spark(tmp_path):
+    assert warc._uri("s3a://bucket/pages") == "s3://bucket/pages"
+    assert warc.open_folder(f"file:{tmp_path}")[1] == warc.open_folder(str(tmp_path))[1] == str(tmp_path)
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     folder = run_output_dir(spark, "test-archives")

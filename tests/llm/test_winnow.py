@@ -56,5 +56,25 @@ def test_edits_and_next_documents(spark, monkeypatch, shard_bytes):
             assert near == (len(x & y) / len(x | y) if x | y else 1.0)
 
 
+def test_repeated_ids_at_the_edge_of_a_shard(spark, monkeypatch):
+    texts = made_up_texts(4, 60)
+    docs = spark.createDataFrame([(i // 3, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = []
+    for shard_bytes in (4 << 20, 1500):
+        monkeypatch.setattr(winnow, "SHARD_BYTES", shard_bytes)
+        found.append(sorted(map(tuple, winnow.compare_with_next(docs).collect())))
+    assert found[0] == found[1]
+
+
+def test_shared_passages_share_a_fingerprint_where_they_lie(spark):
+    passage = "a passage of thirty-five bytes here"
+    assert len(passage) == winnow.GRAM + winnow.WINDOW - 1
+    docs = spark.createDataFrame([(1, f"first {passage} text"), (2, f"{passage}!"), (3, None), (4, "")],
+                                 "doc_id bigint, text string")
+    kept = winnow.keep_fingerprints(docs).collect()
+    one, two = ({r.hash: r.position for r in kept if r.id == i} for i in (1, 2))
+    assert {r.id for r in kept} == {1, 2} and any(one[h] - two[h] == len("first ") for h in one.keys() & two.keys())
+
+
 def test_empty_table(spark):
     assert winnow.compare_with_next(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
