@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.session import cut_lineage
+
 
 def _summaries(col: str, capacity: int):
     """The per-task fold. It references nothing from this package, so Spark ships it to the
@@ -49,7 +51,8 @@ def heavy_hitters(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
     the table's row count, and ``max_error``, the bound on every estimate's shortfall."""
     partial = df.select(F.col(col).cast("long").alias(col)).mapInPandas(
         _summaries(col, capacity), "key long, cnt long, part_rows long")
-    merged = partial.groupBy("key").agg(F.sum("cnt").alias("cnt"), F.sum("part_rows").alias("part_rows"))
+    # Stored, as both the row count and the ranking read it and neither should scan the table again.
+    merged = cut_lineage(partial.groupBy("key").agg(F.sum("cnt").alias("cnt"), F.sum("part_rows").alias("part_rows")))
     rows = merged.agg(F.sum("part_rows")).scalar()
     keyed = merged.where(F.col("key").isNotNull()).select("key", "cnt")
     # The global merge: subtract the (capacity+1)-th largest merged count.

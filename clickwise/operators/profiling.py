@@ -15,6 +15,7 @@ between neighbours.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,18 +123,15 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct values per column, a missing value counting as one; and whether any is NULL."""
-    aggs = []
-    for c in cols:
-        aggs += [F.count_distinct(c).alias(f"{c}__d"),
-                 (F.count(F.lit(1)) > F.count(c)).alias(f"{c}__n")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 (F.col(f"{c}__d") + F.col(f"{c}__n").cast("long")).alias("distinct_values"),
-                 F.col(f"{c}__n").alias("has_null"))
-        for c in cols])
-    return wide.select(F.inline(rows))
+    """Distinct values per column, a missing value counting as one; and whether any is NULL.
+
+    Each column is counted in a scan of its own, which reads nothing else and sends each value once
+    per task. One aggregation for all would copy every row once per column."""
+    def count(c: str) -> DataFrame:
+        return df.select(F.col(c).alias("v")).distinct().agg(
+            F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("distinct_values"),
+            (F.count(F.lit(1)) > F.count("v")).alias("has_null"))
+    return reduce(DataFrame.unionByName, map(count, cols))
 
 
 def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
