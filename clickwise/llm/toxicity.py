@@ -2,9 +2,10 @@
 
 A lexicon of words and word beginnings that toxic texts use is mined from a bounded labelled
 sample and dealt out to many voters, some with whole words and some with patterns. A
-generative label model then estimates from the votes alone how accurate each voter is and how
-voters depend on each other, and gives every sampled document a posterior label. A linear
-classifier trained on those labels scores all documents by the words they contain.
+generative label model then estimates how accurate each voter is and how voters depend on each
+other. The given labels take part as one more voter of known reliability, and those of clean
+documents show how often the others hit by mistake. Every sampled document gets a posterior
+label, and a linear classifier trained on those scores all documents by the words they contain.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ from clickwise.llm.labelled import balanced_sample, held_out
 
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE_ROWS = 6000
-_LEXICON = 400
+#: Terms in the lexicon, at most, and the least strength of one as a share of the greatest.
+LEXICON_TERMS = 400
+LEAST_STRENGTH = 0.25
+#: Log-odds that a given label adds to the votes of the lexicon.
+LABEL_TRUST = 3.0
 _VOTERS = 8
-_PREFIXES = (4, 5, 6)
+_PREFIXES = (3, 4, 5, 6, 7)
 _KEPT_WORDS = 1 << 18
 _EDGES = ".,;:!?\"'()[]{}«»¿¡…*_-"
 
@@ -36,14 +41,17 @@ def terms_of(word: str) -> list[str]:
 
 
 def _text_terms(text: str) -> set[str]:
-    return {t for w in set(text.split()) for t in terms_of(w)}
+    """The terms of all words. A beginning that several words share also counts with a second star:
+    in languages that build words from common parts, one such word may be harmless."""
+    found = Counter(t for w in set(text.split()) for t in terms_of(w))
+    return found.keys() | {t + "*" for t, n in found.items() if n > 1 and t[-1] == "*"}
 
 
 def mine_lexicon(texts: list[str], labels: np.ndarray) -> list[str]:
     """Terms that are clearly more frequent in documents with label 1, the clearest first.
 
     A term's strength is the difference of its two frequencies in standard errors. Terms with
-    less than a quarter of the greatest strength are left out, as copies of one text or chance
+    less than ``LEAST_STRENGTH`` of the greatest are left out, as copies of one text or chance
     reach that much. Only terms that several toxic documents have are counted in the others."""
     toxic_terms = Counter(t for text, y in zip(texts, labels) if y == 1 for t in _text_terms(text))
     often = {t: n for t, n in toxic_terms.items() if n >= 3}
@@ -55,8 +63,8 @@ def mine_lexicon(texts: list[str], labels: np.ndarray) -> list[str]:
         toxic, clean = (n + 0.5) / (sizes[1] + 1), (clean_terms[term] + 0.5) / (sizes[0] + 1)
         if toxic > 8 * clean:
             found.append(((toxic - clean) / math.sqrt(toxic / sizes[1] + clean / sizes[0]), term))
-    least = max((z for z, _ in found), default=0) / 4
-    return [t for z, t in sorted(found, key=lambda f: (-f[0], f[1])) if z >= least][:_LEXICON]
+    least = max((z for z, _ in found), default=0) * LEAST_STRENGTH
+    return [t for z, t in sorted(found, key=lambda f: (-f[0], f[1])) if z >= least][:LEXICON_TERMS]
 
 
 def vote(terms: list[set[str]], lexicon: list[str]) -> np.ndarray:
@@ -75,12 +83,16 @@ def vote(terms: list[set[str]], lexicon: list[str]) -> np.ndarray:
     return votes
 
 
-def label_model(votes: np.ndarray, clean: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray:
+def label_model(votes: np.ndarray, clean: np.ndarray, prior: float, toxic: np.ndarray | None = None,
+                rounds: int = 30) -> np.ndarray:
     """Posterior of label 1 from the votes, by expectation maximisation.
 
-    ``clean`` marks documents known to be clean; they anchor the voters' rates of false hits.    Each voter has a vote rate per class, its accuracy. Voters that agree more often within the
+    ``clean`` marks documents known to be clean; they anchor the voters' rates of false hits. With
+    ``toxic``, which marks those known to be toxic, both kinds of label also vote themselves.
+    Each voter has a vote rate per class, its accuracy. Voters that agree more often within the
     classes than these rates explain are correlated, and share their weight. A voter without a
     hit abstains."""
+    known = 0 if toxic is None else LABEL_TRUST * (toxic.astype(float) - clean)
     posterior = np.where(votes.any(axis=1), 0.9, 0.1)
     false_hits = (votes[clean].sum(axis=0) + 0.1) / (clean.sum() + 1)
     for _ in range(rounds):
@@ -91,7 +103,7 @@ def label_model(votes: np.ndarray, clean: np.ndarray, prior: float, rounds: int
         shared = np.maximum(inside / spread / spread[:, None], 0)
         np.fill_diagonal(shared, 1)
         weight = 1 / shared.sum(axis=1)
-        logit = math.log(prior / (1 - prior)) + votes @ (weight * np.log(rates[1] / rates[0]))
+        logit = math.log(prior / (1 - prior)) + known + votes @ (weight * np.log(rates[1] / rates[0]))
         new = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
         if np.abs(new - posterior).max() < 1e-6:
             break
@@ -128,16 +140,19 @@ class ToxicityModel:
         return self.__dict__ | {"_known": {}}
 
     def score(self, text: str | None) -> float:
-        hits, known = set(), self._known
+        once, twice, known = set(), set(), self._known
         for word in set((text or "").split()):
             terms = known.get(word)
             if terms is None:
-                terms = tuple(t for t in terms_of(word) if t in self.weights)
+                terms = tuple(t for t in terms_of(word)
+                              if t in self.weights or t[-1] == "*" and t + "*" in self.weights)
                 if len(known) < _KEPT_WORDS:
                     known[word] = terms
             if terms:
-                hits.update(terms)
-        total = self.bias + math.fsum(self.weights[t] for t in hits)
+                twice.update(once.intersection(terms))
+                once.update(terms)
+        hits = once.union(t + "*" for t in twice if t[-1] == "*")
+        total = self.bias + math.fsum(self.weights.get(t, 0.0) for t in hits)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
 
@@ -150,12 +165,14 @@ def fit_texts(texts: list[str], labels: np.ndarray) -> ToxicityModel:
         return ToxicityModel({}, -3.0)
     terms = [_text_terms(t).intersection(lexicon) for t in texts]
     prior = min(0.2, max(0.05, float(labels.mean())))
-    return ToxicityModel(*train_linear(terms, label_model(vote(terms, lexicon), labels == 0, prior), lexicon))
+    posterior = label_model(vote(terms, lexicon), labels == 0, prior, labels == 1)
+    return ToxicityModel(*train_linear(terms, posterior, lexicon))
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
-    """Fit on a bounded frame of (text, label)."""
-    rows = sorted((r.text, r.label) for r in labelled.select("text", "label").toLocalIterator())
+    """Fit on a bounded frame of (text, label). Only the distinct words of each text reach the driver."""
+    words = F.concat_ws(" ", F.array_sort(F.array_distinct(F.split("text", r"\s+"))))
+    rows = sorted((r.text, r.label) for r in labelled.select(words.alias("text"), "label").toLocalIterator())
     return fit_texts([t for t, _ in rows], np.array([y for _, y in rows], np.int64))
 
 

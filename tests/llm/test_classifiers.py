@@ -32,7 +32,7 @@ def test_quality_on_held_out_documents(spark, tables):
 def test_toxicity_on_held_out_documents(spark, tables):
     root, labels, held = tables
     toxic, clean = rates(toxicity.document_toxicity(spark, root).collect(), labels, held, "toxic")
-    assert toxic > 0.7 and clean < 0.01
+    assert toxic >= 0.9 and clean < 0.01
 
 
 def test_odd_rows_and_few_labels(spark):
