@@ -117,3 +117,16 @@ def test_partitioned_statistics_equal_joined(spark, sf_mid, odd_dir):
             split = rounded(partitioned_group_statistics(base, RECIPE_STAT_SPECS, "ip", max_group_rows=limit))
             assert split.columns == joined.columns
             assert split.exceptAll(joined).count() == 0 and joined.exceptAll(split).count() == 0
+
+
+def test_statistics_sort_once_per_order_and_size_partitions_by_rows(spark):
+    from clickwise.operators.group_stats import RECIPE_STAT_SPECS, partitioned_group_statistics
+    clicks = spark.range(3000).selectExpr(
+        "id AS click_id", *[f"int(id % {n}) AS {c}" for c, n in (
+            ("ip", 100), ("app", 7), ("device", 3), ("os", 5), ("channel", 11), ("dt_day", 4), ("dt_hour", 24))])
+    local = [s for s in RECIPE_STAT_SPECS if "ip" in s.keys]
+    out = partitioned_group_statistics(clicks, local, "ip", max_group_rows=100)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Seven key sets, four sort orders; 3000 rows at 100 per partition.
+    assert plan.count("Window [") == 7 and plan.count("Sort [") == 4
+    assert "hashpartitioning(ip" in plan and ", 30), REPARTITION_BY_NUM" in plan
