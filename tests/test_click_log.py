@@ -55,3 +55,10 @@ def test_burst_minute_is_found(spark, tmp_path):
      .write.parquet(str(tmp_path / "ad_clicks.parquet")))
     got = [tuple(r) for r in cl.ip_click_bursts(spark, str(tmp_path)).collect()]
     assert got == [(1, 69, 10, 6.9, 60, 1)]
+
+
+def test_duplicate_report_compares_only_rows_of_repeated_ids(spark):
+    rows = [(1, 5, None), (1, 5, None), (2, 5, 6), (2, None, 6), (3, 7, 8), (None, 1, 1), (None, 1, 1)]
+    report = duplicate_report(spark.createDataFrame(rows, "id int, a int, b int"), "id")
+    assert {tuple(r) for r in report.collect()} == {(1, 2, True), (2, 2, False), (None, 2, True)}
+    assert "LeftSemi" in report._jdf.queryExecution().optimizedPlan().toString()
