@@ -24,11 +24,25 @@ from clickwise.streaming.sinks import BatchTableWriter, latest_per_key, read_bat
 
 LATENESS = "2 hours"
 
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def _start_without_empty_batches(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+    """Start a job whose output never waits for a watermark. Batches without rows would only go through all
+    its state to drop old keys, which the next arrivals do as well. A query copies the session's settings as
+    it starts, so the session gets its own back at once."""
+    before = spark.conf.get(EMPTY_BATCHES)
+    spark.conf.set(EMPTY_BATCHES, "false")
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        spark.conf.set(EMPTY_BATCHES, before)
+
+
 def on_time(click_time: str = "click_time", ingest_time: str = "ingest_time"):
     """Arrived no later than two hours after the end of the click's hour."""
     return F.col(ingest_time) <= hour_start(click_time) + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATENESS}")
@@ -55,7 +69,7 @@ def start_dedupe_clicks(clicks: DataFrame, out: str, checkpoint: str, retention:
              .dropDuplicatesWithinWatermark(["click_id"])
              .drop("_arrived"))
     w = first.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now).start()
+    return _start_without_empty_batches(clicks.sparkSession, w, available_now)
 
 
 class _HourlyPartials:
@@ -106,7 +120,7 @@ def start_ip_hourly_counts(clicks: DataFrame, out: str, checkpoint: str,
            .drop("window"))
     w = agg.writeStream.outputMode("update").foreachBatch(BatchTableWriter(out)) \
         .option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now).start()
+    return _start_without_empty_batches(clicks.sparkSession, w, available_now)
 
 
 def read_ip_hourly_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickwise.sources.tables import AD_CLICKS_SCHEMA, CLICK_COLUMNS
@@ -87,3 +88,13 @@ def test_batch_writer_skips_replays_and_ignores_uncommitted(spark, tmp_path):
     spark.createDataFrame([(3, 30)], "k int, v int").write.parquet(f"{path}/batch_id=2/attempt=aleftover")
     got = sorted((r.batch_id, r.k, r.v) for r in read_batches(spark, path).collect())
     assert got == [(0, 1, 10), (1, 2, 20)]
+
+
+@pytest.mark.parametrize("start", [jobs.start_dedupe_clicks, jobs.start_ip_hourly_counts])
+def test_state_is_not_gone_through_without_arrivals(spark, tmp_path, start):
+    landing, setting = str(tmp_path / "landing"), spark.conf.get(jobs.EMPTY_BATCHES)
+    _land(spark, landing, BATCHES[0])
+    query = start(click_stream(spark, landing), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [progress.numInputRows > 0 for progress in query.recentProgress] == [True]
+    assert spark.conf.get(jobs.EMPTY_BATCHES) == setting
