@@ -60,16 +60,36 @@ def read_landed(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+class _FirstArrivals:
+    """The rows of one micro-batch whose click id is new."""
+
+    def __init__(self, out: str, retention: str):
+        self.out, self.retention = out, retention
+        self.writer = BatchTableWriter(out)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["click_id"])
+        if batch_id > 0:
+            # as text, which no time zone of this process can shift
+            since = batch.agg((F.min("ingest_time") - F.expr(f"INTERVAL {self.retention}")).cast("string")).first()[0]
+            known = read_batches(batch.sparkSession, self.out).where(
+                F.col("ingest_time") >= F.lit(since).cast("timestamp_ntz"))
+            new = new.join(known.select("click_id"), "click_id", "left_anti").select(*batch.columns)
+        self.writer.write(new, batch_id)
+
+
 def start_dedupe_clicks(clicks: DataFrame, out: str, checkpoint: str, retention: str = "48 hours",
                         available_now: bool = True) -> StreamingQuery:
-    """Emit each click id the first time it arrives; remember ids for ``retention`` of
-    arrival time, the longest gap between a delivery and its replays."""
-    first = (clicks.withColumn("_arrived", utc_instant("ingest_time"))
-             .withWatermark("_arrived", retention)
-             .dropDuplicatesWithinWatermark(["click_id"])
-             .drop("_arrived"))
-    w = first.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return _start_without_empty_batches(clicks.sparkSession, w, available_now)
+    """Emit each click id the first time it arrives; look for it among those of the last ``retention``
+    of arrival time, the longest gap between a delivery and its replays.
+
+    The emitted rows themselves say which ids are known, so none are kept in the executors' memory."""
+    w = clicks.writeStream.foreachBatch(_FirstArrivals(out, retention)).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now).start()
+
+
+def read_deduped(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out).drop("batch_id")
 
 
 class _HourlyPartials:

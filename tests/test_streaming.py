@@ -98,3 +98,18 @@ def test_state_is_not_gone_through_without_arrivals(spark, tmp_path, start):
     query.awaitTermination()
     assert [progress.numInputRows > 0 for progress in query.recentProgress] == [True]
     assert spark.conf.get(jobs.EMPTY_BATCHES) == setting
+
+
+def test_dedupe_finds_replays_without_keeping_ids_in_memory(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / x) for x in ("landing", "out", "checkpoint"))
+    # made-up replay of click 2, 47 hours after its delivery
+    late_replay = [_row(2, 10, 8, T(2026, 3, 2, 9, 20), 1, T(2026, 3, 4, 8, 21)),
+                   _row(7, 10, 8, T(2026, 3, 4, 8, 20), 0, T(2026, 3, 4, 8, 22))]
+    for batch in (BATCHES[0], late_replay):
+        _land(spark, landing, batch)
+        query = jobs.start_dedupe_clicks(click_stream(spark, landing), out, checkpoint)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+    found = jobs.read_deduped(spark, out)
+    assert found.columns == CLICK_COLUMNS
+    assert sorted(r.click_id for r in found.collect()) == [1, 2, 7]
