@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import combinations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -40,13 +41,16 @@ def fit_logistic(rows: DataFrame, features: str, strength: float = 0.0, max_iter
 
 
 def compare_aucs(rows: DataFrame, models: Mapping[str, LogisticRegressionModel]) -> dict[str, float | None]:
-    """The exact area under the ROC curve of each model over the same rows; None without both classes."""
-    outputs = []
-    for i, (name, model) in enumerate(models.items()):
-        column = f"_probability{i}"
-        rows = model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(column).transform(rows)
-        outputs.append(F.struct(F.lit(name).alias("model"), vector_to_array(column)[1].alias("probability")))
-    scored = rows.select(LABEL, F.inline(F.array(*outputs)))
+    """The exact area under the ROC curve of each model over the same rows; None without both classes.
+
+    The rows are scored once and the scores stored. Each task then counts the scores of one model only,
+    as it keeps every distinct score in memory."""
+    columns = {name: f"_probability{i}" for i, name in enumerate(models)}
+    for name, column in columns.items():
+        rows = models[name].setPredictionCol("").setRawPredictionCol("").setProbabilityCol(column).transform(rows)
+    stored = cut_lineage(rows.select(LABEL, *[vector_to_array(c)[1].alias(c) for c in columns.values()]))
+    scored = reduce(DataFrame.unionByName, [
+        stored.select(LABEL, F.lit(name).alias("model"), F.col(c).alias("probability")) for name, c in columns.items()])
     found = {r.model: r.auc for r in metrics.exact_auc(scored, ["model"], "probability", LABEL).collect()}
     return {name: found.get(name) for name in models}
 

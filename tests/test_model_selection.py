@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from clickwise.plans import model_selection as ms
@@ -21,6 +22,23 @@ def test_every_combination_of_blocks(spark, sf_mid):
     assert rows["scores"].auc >= 0.8 and all(0.3 < r.auc < 1 for r in rows.values())
 
 
+def test_a_task_counts_the_scores_of_one_model(spark, monkeypatch):
+    """Two features that order the rows in opposite ways, and tasks that hold one model's scores each."""
+    rows = spark.range(40).select(
+        (F.col("id") >= 30).cast("int").alias(ms.LABEL), array_to_vector(F.array(F.col("id") % 37 / 1.0)).alias("up"),
+        array_to_vector(F.array(-(F.col("id") % 37) / 1.0)).alias("down"))
+    up = ms.fit_logistic(rows, "up", 0.1)
+    counted, exact_auc = [], ms.metrics.exact_auc
+    monkeypatch.setattr(ms.metrics, "exact_auc", lambda df, *args: counted.append(df) or exact_auc(df, *args))
+    aucs = ms.compare_aucs(rows, {"same": up, "reversed": up.copy().setFeaturesCol("down")})
+    pairs = [(p % 37 > n % 37) for p in range(30, 40) for n in range(30)]
+    ties = sum(p % 37 == n for p in range(30, 40) for n in range(30)) / 2
+    assert aucs["same"] == pytest.approx((sum(pairs) + ties) / 300)
+    assert aucs["reversed"] == pytest.approx(1 - aucs["same"])
+    held = counted[0].groupBy(F.spark_partition_id()).agg(F.count_distinct("model").alias("models")).collect()
+    assert held and {r.models for r in held} == {1}
+
+
 def test_backtest(spark, sf_mid):
     big = os.path.join(os.path.dirname(sf_mid), "sf0.1")
     rows = ms.backtest_click_model(spark, big).collect()
